@@ -14,7 +14,7 @@ before any file is touched.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,13 +65,14 @@ def table_path(root: str, folder: str | None = None, name: str | None = None) ->
     return "/".join(parts)
 
 
-def read_table(spark: SparkSession, path: str, format: str = "csv",
+def read_table(spark: SparkSession, path: str | Sequence[str], format: str = "csv",
                schema: T.StructType | str | None = None,
                options: Mapping[str, str] | None = None) -> DataFrame:
     """Read a file or a folder of files as one table; nothing is scanned yet.
 
-    Raises :class:`TableReadError` for a format outside :data:`READ_FORMATS`
-    before touching the path.
+    ``path`` may also be a list of files or folders, read together in one
+    scan. Raises :class:`TableReadError` for a format outside
+    :data:`READ_FORMATS` before touching any path.
     """
     if format not in READ_FORMATS:
         raise TableReadError(
@@ -84,7 +85,7 @@ def read_table(spark: SparkSession, path: str, format: str = "csv",
     if schema is not None:
         reader = reader.schema(schema)
     try:
-        return reader.load(path)
+        return reader.load(path if isinstance(path, str) else list(path))
     except Exception as error:
         raise TableReadError(f"cannot read {path}") from error
 
