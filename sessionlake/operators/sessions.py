@@ -66,14 +66,19 @@ def parse_sessions(df: DataFrame,
                    start_parser: Callable[[Column], Column] = parse_visit_time) -> DataFrame:
     """Add ``device_parsed``, ``totals_parsed`` and ``visitStartTime_ts``.
 
-    Each JSON column is parsed exactly once; later expressions refer to the
-    parsed struct.
+    The totals and the start, which every rule and report reads, come out of
+    a one-row generator (``inline`` of a one-element array). That makes them
+    real columns to the optimizer: each text is parsed exactly once, and a
+    later filter on the grade is not copied below the parse. Without it, a
+    filter on ``row_quality`` is rewritten into several per-field JSON parses
+    and can be pushed under a repartition into the scan's tasks. The
+    generator always yields exactly one row per input row.
     """
-    return df.withColumns({
-        "device_parsed": parse_device(F.col("device")),
-        "totals_parsed": totals_parser(F.col("totals")),
-        "visitStartTime_ts": start_parser(F.col("visitStartTime")),
-    })
+    parsed = F.struct(totals_parser(F.col("totals")).alias("totals_parsed"),
+                      start_parser(F.col("visitStartTime")).alias("visitStartTime_ts"))
+    with_parsed = df.select("*", F.inline(F.array(parsed)))
+    return with_parsed.select(*df.columns, parse_device(F.col("device")).alias("device_parsed"),
+                              "totals_parsed", "visitStartTime_ts")
 
 
 def validate_sessions(df: DataFrame, rules: Sequence[Rule] = SESSION_RULES, null_fails: bool = False,

@@ -30,6 +30,7 @@ from sessionlake.functions.parsing import (
     parse_visit_time_epoch,
 )
 from sessionlake.operators import marts
+from sessionlake.operators.partitioning import spread_rows
 from sessionlake.operators.quality import keep_grade, rule_outcomes
 from sessionlake.operators.sessions import (
     conform_export_v2,
@@ -129,7 +130,7 @@ def bounces_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validated_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw session with parsed fields, six flags and its grade."""
-    return validate_sessions(tables.raw_sessions(spark, tables_dir))
+    return validate_sessions(spread_rows(tables.raw_sessions(spark, tables_dir)))
 
 
 def graded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def graded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strictly_graded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw session's key columns with a grade in which an unknown flag fails."""
-    graded = validate_sessions(tables.raw_sessions(spark, tables_dir), null_fails=True)
+    graded = validate_sessions(spread_rows(tables.raw_sessions(spark, tables_dir)), null_fails=True)
     return graded.select(*_GRADE_INPUT_COLUMNS, "row_quality")
 
 
@@ -258,7 +259,7 @@ def conformed_export_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (visitor, visit id): its latest landed record; rows missing a key are left out."""
-    return latest_by_key(tables.raw_sessions(spark, tables_dir))
+    return latest_by_key(spread_rows(tables.raw_sessions(spark, tables_dir)))
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from sessionlake.functions.parsing import DEVICE_SCHEMA, TOTALS_SCHEMA
 from sessionlake.operators import marts
+from sessionlake.operators.partitioning import spread_rows
 from sessionlake.operators.sessions import require_session_columns, session_facts, validate_sessions
 from sessionlake.sources.io import audited, log_audit, read_table, write_table
 from sessionlake.sources.storage import Ledger
@@ -103,7 +104,7 @@ def silver_stage(spark: SparkSession, bronze_path: str, silver_path: str) -> int
     An input without the six session columns as text is refused before grading.
     """
     bronze = require_session_columns(read_table(spark, bronze_path, "parquet"), bronze_path)
-    silver, observation = audited(validate_sessions(bronze), "silver")
+    silver, observation = audited(validate_sessions(spread_rows(bronze)), "silver")
     write_table(silver, silver_path, "parquet", "overwrite", partition_by="row_quality")
     return log_audit(f"bronze sessions from {bronze_path}", silver, observation)
 
