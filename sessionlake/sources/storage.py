@@ -11,6 +11,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -53,7 +54,8 @@ class Ledger:
         self.path = path
         # Appending nothing creates the ledger folder if it is missing and
         # leaves an existing one unchanged.
-        spark.createDataFrame([], LEDGER_SCHEMA).coalesce(1).write.mode("append").json(path)
+        spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]) \
+            .coalesce(1).write.mode("append").json(path)
 
     def entries(self, kind: str | None = None) -> list[Row]:
         """All recorded entries, optionally of one kind, oldest first."""
@@ -71,10 +73,20 @@ class Ledger:
         self.record_many(kind, [key], run_id, rows)
 
     def record_many(self, kind: str, keys: list[str], run_id: str | None = None, rows: int | None = None) -> None:
-        """Append several entries of one kind in a single small write."""
+        """Append several entries of one kind in a single small write.
+
+        The rows are built from literals inside the JVM, so recording costs one
+        tiny write job and no Python worker.
+        """
         now = dt.datetime.now(dt.timezone.utc)
-        df = self.spark.createDataFrame([(kind, key, run_id, rows, now) for key in keys], LEDGER_SCHEMA)
-        df.coalesce(1).write.mode("append").json(self.path)
+        entries = self.spark.range(1).select(
+            F.lit(kind).alias("kind"),
+            F.explode(F.array(*[F.lit(key) for key in keys])).alias("key"),
+            F.lit(run_id).cast("string").alias("run_id"),
+            F.lit(rows).cast("long").alias("rows"),
+            F.lit(now).alias("recorded_at"),
+        )
+        entries.coalesce(1).write.mode("append").json(self.path)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
