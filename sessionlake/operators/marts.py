@@ -139,6 +139,26 @@ def grade_counts_by_day(graded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
+def channel_daily_kpis(silver: DataFrame) -> DataFrame:
+    """Per UTC start day and marketing channel: distinct visit ids and visitors, transactions, revenue."""
+    return _clean_by_day(silver).groupBy("date", F.col("channelGrouping").alias("channel")).agg(
+        distinct_count("visitId").alias("total_sessions"),
+        distinct_count("fullVisitorId").alias("total_users"),
+        total_of("transactions").alias("transactions"),
+        total_of("transactionRevenue").alias("revenue"),
+    )
+
+
+def landing_delay_profile(validated: DataFrame) -> DataFrame:
+    """Rows per grade and whole days between the UTC start day and the UTC landing day.
+
+    Shows how late sessions arrive, to size how long a stream must accept
+    late rows; rows without a parsed start have a NULL delay.
+    """
+    delay = F.datediff(utc_date(F.col("landed_at")), utc_date(F.col("visitStartTime_ts")))
+    return validated.groupBy(delay.alias("delay_days"), F.col("row_quality")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def merge_visitor_summaries(*summaries: DataFrame) -> DataFrame:
     """Merge partial visitor summaries into one, as if built from all their rows at once.
 

@@ -245,6 +245,16 @@ def raw_device_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.device_performance(validated_sessions(spark, tables_dir))
 
 
+def channel_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily KPIs per marketing channel of raw sessions graded CLEAN on the fly."""
+    return marts.channel_daily_kpis(validated_sessions(spark, tables_dir))
+
+
+def landing_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per grade and landing delay in whole days."""
+    return marts.landing_delay_profile(validated_sessions(spark, tables_dir))
+
+
 # --- the typed export, current sessions and whole-table checks --------------------------
 
 def export_v2_in_raw_layout(spark: SparkSession, tables_dir: str) -> DataFrame:

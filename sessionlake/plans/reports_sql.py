@@ -391,3 +391,17 @@ SELECT 'raw_sessions' AS table_name, count(*) AS rows, 13 AS columns FROM raw_se
 UNION ALL SELECT 'graded_sessions', count(*), 7 FROM graded_sessions
 UNION ALL SELECT 'sessions_export_v2', count(*), 9 FROM sessions_export_v2
 """
+
+CHANNEL_DAILY_KPIS_SQL = "WITH" + GRADED_RAW_CTE + r"""
+SELECT CAST(timezone('UTC', p_start) AS DATE) AS date, channelGrouping AS channel,
+       count(DISTINCT visitId) AS total_sessions, count(DISTINCT fullVisitorId) AS total_users,
+       CAST(sum(p_transactions) AS BIGINT) AS transactions, CAST(sum(p_revenue) AS BIGINT) AS revenue
+FROM graded WHERE row_quality = 'CLEAN' GROUP BY 1, 2
+"""
+
+LANDING_DELAY_PROFILE_SQL = "WITH" + GRADED_RAW_CTE + r"""
+SELECT CAST(CAST(timezone('UTC', landed_at) AS DATE) - CAST(timezone('UTC', p_start) AS DATE) AS INTEGER)
+         AS delay_days,
+       row_quality, count(*) AS rows
+FROM graded GROUP BY 1, 2
+"""

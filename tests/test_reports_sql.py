@@ -43,6 +43,8 @@ CASES = [
     (reports.conformed_export_v2, reports_sql.CONFORMED_EXPORT_V2_SQL),
     (reports.current_sessions, reports_sql.CURRENT_SESSIONS_SQL),
     (reports.load_audit, reports_sql.LOAD_AUDIT_SQL),
+    (reports.channel_daily_kpis, reports_sql.CHANNEL_DAILY_KPIS_SQL),
+    (reports.landing_delay_profile, reports_sql.LANDING_DELAY_PROFILE_SQL),
 ]
 
 
@@ -54,3 +56,22 @@ def test_report_matches_reference_sql(spark, medium_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+ANSI_CASES = [
+    (reports.graded_rows, reports_sql.GRADED_ROWS_SQL),
+    (reports.raw_daily_kpis, reports_sql.RAW_DAILY_KPIS_SQL),
+    (reports.raw_device_performance, reports_sql.RAW_DEVICE_PERFORMANCE_SQL),
+    (reports.device_performance_table, reports_sql.DEVICE_PERFORMANCE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ANSI_CASES, ids=[job.__name__ for job, _ in ANSI_CASES])
+def test_report_matches_reference_sql_with_ansi_off_and_another_time_zone(spark, odd_dir, job, sql):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+        spark.conf.unset("spark.sql.session.timeZone")
