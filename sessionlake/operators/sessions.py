@@ -96,11 +96,6 @@ def validate_sessions(df: DataFrame, rules: Sequence[Rule] = SESSION_RULES, null
     return flagged.withColumn("row_quality", grade(rules, null_fails))
 
 
-def graded_view(df: DataFrame) -> DataFrame:
-    """The seven columns of a graded session, as the reporting tables use them."""
-    return df.select(*GRADED_COLUMNS)
-
-
 def session_facts(silver: DataFrame) -> DataFrame:
     """Flatten graded sessions into the twelve-column fact table; no quality filter."""
     device = F.col("device_parsed")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sessionlake.operators.marts import visitor_summary
 from sessionlake.operators.sessions import RAW_COLUMNS, validate_sessions
 from sessionlake.operators.upsert import latest_by_key, merge_latest, without_key
+from sessionlake.plans.current_sessions import CurrentSessionsTable
 from sessionlake.plans.incremental import IncrementalVisitorSummary
 from sessionlake.sources.landing import DailyBronzeLoader, landing_days, rows_landed_on
 from sessionlake.sources.snapshots import SnapshotNotFound, SnapshotTable
@@ -134,3 +135,17 @@ def test_ties_on_landing_time_break_by_source_file_then_totals(spark):
                                      "landed_at timestamp")
     best = {r.fullVisitorId: (r.source_file, r.totals) for r in latest_by_key(df).collect()}
     assert best == {"v1": ("b.csv", '{"hits":2}'), "v2": ("a.csv", None)}
+
+
+def test_current_sessions_table_merges_batches_and_quarantines_rows_without_a_key(spark, scratch, raw):
+    cutoff = F.lit(dt.datetime(2024, 4, 15, tzinfo=UTC))
+    early, late = raw.where(F.col("landed_at") < cutoff), raw.where(F.col("landed_at") >= cutoff)
+    table = CurrentSessionsTable(spark, f"{scratch}/current", raw.schema)
+    assert table.merge(early, "early") == 0
+    assert table.merge(late, "late") == 1
+    merged = _multiset(table.current())
+    assert merged == _multiset(latest_by_key(raw))
+    assert table.merge(late, "late") == 2
+    assert _multiset(table.current()) == merged
+    keyless = raw.where(F.col("fullVisitorId").isNull() | F.col("visitId").isNull())
+    assert table.quarantine().count() == keyless.count()
