@@ -1,21 +1,24 @@
 """Daily session KPIs kept current from the raw session stream.
 
-Distinct counts cannot be maintained by a streaming aggregation, and keeping
-every visitor of a day in one stateful group would not scale. Instead each
-micro-batch updates three tables under a state folder:
-
-``keys``      the distinct (date, kind, value) pairs seen so far, where kind is
-              ``visit`` (visit id text) or ``visitor`` (visitor id text);
-              partitioned by date and batch, each pair stored once.
-``partials``  per-batch, per-date partial sums (bounced rows, rows with a
-              visit id, pageviews, transactions, revenue); partitioned by batch.
-``kpis``      the current KPI row of every date, rewritten for the dates a
-              batch touched; partitioned by date.
-
-Every write of batch ``n`` replaces only that batch's (or those dates')
-directories, so replaying a batch after a failure gives the same tables: the
-stream is exactly-once on top of the query checkpoint. Late rows simply
-update the KPI row of their own start date; nothing is dropped for lateness.
+Two streaming queries read the same landing folder and keep their state in
+Spark's checkpointed state store, which is partitioned by key across the
+cluster:
+
+``counts``  deduplicates (day, visit id) and (day, visitor id) pairs and
+            counts them per day: the exact distinct sessions and users.
+``sums``    a plain streaming aggregation per day: bounced rows, rows with a
+            visit id, pageviews, transactions and revenue.
+
+No watermark is set, so nothing is dropped for lateness: a session landing
+weeks late updates the row of its own start day. The state of ``counts``
+holds every distinct pair, as exact distinct counting requires; use the
+RocksDB state store provider when it outgrows executor memory.
+
+Each query emits its whole per-day result after every micro-batch (one row
+per day, a size bounded by the calendar) and writes it, tagged with the
+batch id, into one of two alternating slot folders. Readers take the slot
+with the newest batch, so a batch replayed after a failure rewrites its own
+slot and storage never grows with the number of batches.
 """
 
 from __future__ import annotations
@@ -33,118 +36,114 @@ from sessionlake.sources.storage import ensure_table
 
 KPI_COLUMNS = ("date", "total_sessions", "total_users", "total_pageviews", "bounce_rate", "transactions", "revenue")
 
-_KEYS_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("value", T.StringType()),
+
+def _clean_by_day(stream: DataFrame) -> DataFrame:
+    return clean_sessions(validate_sessions(stream)).withColumn("date", utc_date(F.col("visitStartTime_ts")))
+
+
+def distinct_counts_by_day(clean: DataFrame) -> DataFrame:
+    """Per day, distinct visit-id and visitor texts, through a deduplication of (day, kind, value)."""
+    pairs = clean.select("date", F.inline(F.array(
+        F.struct(F.lit("visit").alias("kind"), F.col("visitId").alias("value")),
+        F.struct(F.lit("visitor").alias("kind"), F.col("fullVisitorId").alias("value")),
+    ))).where(F.col("value").isNotNull())
+    return pairs.dropDuplicates(["date", "kind", "value"]).groupBy("date").agg(
+        F.count_if(F.col("kind") == "visit").alias("total_sessions"),
+        F.count_if(F.col("kind") == "visitor").alias("total_users"),
+    )
+
+
+def sums_by_day(clean: DataFrame) -> DataFrame:
+    """Per day, the additive measures of the KPI row."""
+    return clean.groupBy("date").agg(
+        bounced_rows().alias("bounced"),
+        sessions_with_visit_id().alias("with_visit_id"),
+        total_of("pageviews").alias("total_pageviews"),
+        total_of("transactions").alias("transactions"),
+        total_of("transactionRevenue").alias("revenue"),
+    )
+
+
+class SlotTable:
+    """A small table rewritten whole after every micro-batch, in two alternating slots."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        # Appending nothing creates the first slot if it is missing and leaves
+        # an existing one unchanged, so reads never meet a missing folder.
+        ensure_table(spark, f"{self.path}/slot=0", self._stored_schema())
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(f"{self.path}/slot={batch_id % 2}"))
+
+    def read(self) -> DataFrame:
+        """The rows of the newest complete batch (empty before the first)."""
+        rows = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        newest = rows.agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(newest, "batch_id").select(*self.schema.fieldNames())
+
+
+_COUNTS_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("total_sessions", T.LongType()),
+    T.StructField("total_users", T.LongType()),
 ])
 
-_PARTIALS_SCHEMA = T.StructType([
+_SUMS_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("bounced", T.LongType()),
     T.StructField("with_visit_id", T.LongType()),
-    T.StructField("pageviews", T.LongType()),
+    T.StructField("total_pageviews", T.LongType()),
     T.StructField("transactions", T.LongType()),
     T.StructField("revenue", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by)
-     .parquet(path))
-
-
 class DailyKpiState:
-    """The tables behind the streaming daily KPIs, and the per-batch update."""
+    """The per-day outputs of the two KPI queries and the KPI rows made from them."""
 
     def __init__(self, spark: SparkSession, state_path: str):
         self.spark = spark
-        self.state_path = state_path.rstrip("/")
-        self.keys_path = f"{self.state_path}/keys"
-        self.partials_path = f"{self.state_path}/partials"
-        self.kpis_path = f"{self.state_path}/kpis"
-        ensure_table(spark, self.keys_path, _KEYS_SCHEMA, ("date", "batch_id"))
-        ensure_table(spark, self.partials_path, _PARTIALS_SCHEMA, ("batch_id",))
-
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of raw sessions into the state and refresh the touched days."""
-        clean = clean_sessions(validate_sessions(batch)).withColumn("date", utc_date(F.col("visitStartTime_ts")))
-        clean = clean.select("date", "fullVisitorId", "visitId", "totals_parsed").persist()
-        try:
-            touched = [row.date for row in clean.select("date").distinct().collect()]
-            if not touched:
-                return
-            partials = clean.groupBy("date").agg(
-                bounced_rows().alias("bounced"),
-                sessions_with_visit_id().alias("with_visit_id"),
-                total_of("pageviews").alias("pageviews"),
-                total_of("transactions").alias("transactions"),
-                total_of("transactionRevenue").alias("revenue"),
-            ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            _overwrite_partitions(partials, self.partials_path, "batch_id")
-
-            keys = clean.select("date", F.lit("visit").alias("kind"), F.col("visitId").alias("value")).unionByName(
-                clean.select("date", F.lit("visitor").alias("kind"), F.col("fullVisitorId").alias("value"))
-            ).where(F.col("value").isNotNull()).distinct()
-            earlier = self._read(self.keys_path, _KEYS_SCHEMA).where(
-                F.col("date").isin(touched) & (F.col("batch_id") < F.lit(batch_id)))
-            new_keys = keys.join(earlier.select("date", "kind", "value"), ["date", "kind", "value"], "left_anti")
-            _overwrite_partitions(new_keys.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                                  self.keys_path, "date", "batch_id")
-
-            _overwrite_partitions(self._kpis_for(touched), self.kpis_path, "date")
-        finally:
-            clean.unpersist()
-
-    def _kpis_for(self, dates: list) -> DataFrame:
-        keys = self._read(self.keys_path, _KEYS_SCHEMA).where(F.col("date").isin(dates))
-        counts = keys.groupBy("date").agg(
-            F.count_if(F.col("kind") == "visit").alias("total_sessions"),
-            F.count_if(F.col("kind") == "visitor").alias("total_users"),
-        )
-        partials = self._read(self.partials_path, _PARTIALS_SCHEMA).where(F.col("date").isin(dates))
-        sums = partials.groupBy("date").agg(
-            F.sum("bounced").alias("bounced"),
-            F.sum("with_visit_id").alias("with_visit_id"),
-            F.sum("pageviews").alias("total_pageviews"),
-            F.sum("transactions").alias("transactions"),
-            F.sum("revenue").alias("revenue"),
-        )
-        # Both sides hold one row per touched day.
-        joined = sums.join(counts, "date", "left")
+        self.counts = SlotTable(spark, f"{state_path.rstrip('/')}/counts", _COUNTS_SCHEMA)
+        self.sums = SlotTable(spark, f"{state_path.rstrip('/')}/sums", _SUMS_SCHEMA)
+
+    def kpis(self) -> DataFrame:
+        """The current KPI row of every day seen so far (both sides hold one row per day)."""
+        joined = self.sums.read().join(self.counts.read(), "date", "left")
         return joined.select(
             F.col("date"),
-            F.coalesce(F.col("total_sessions"), F.lit(0)).alias("total_sessions"),
-            F.coalesce(F.col("total_users"), F.lit(0)).alias("total_users"),
+            F.coalesce(F.col("total_sessions"), F.lit(0).cast("long")).alias("total_sessions"),
+            F.coalesce(F.col("total_users"), F.lit(0).cast("long")).alias("total_users"),
             F.col("total_pageviews"),
             F.round(F.try_divide(F.col("bounced"), F.col("with_visit_id")), 4).alias("bounce_rate"),
             F.col("transactions"),
             F.col("revenue"),
         )
 
-    def kpis(self) -> DataFrame:
-        """The current KPI row of every day seen so far."""
-        return self.spark.read.parquet(self.kpis_path).select(*KPI_COLUMNS)
-
 
-def start_daily_kpi_stream(spark: SparkSession, landing_path: str, state_path: str, checkpoint_path: str,
-                           schema: T.StructType, source_format: str = "parquet",
-                           max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
-    """Start keeping daily KPIs of the sessions landing under ``landing_path`` current."""
+def start_daily_kpi_streams(spark: SparkSession, landing_path: str, state_path: str, checkpoint_path: str,
+                            schema: T.StructType, source_format: str = "parquet",
+                            max_files_per_trigger: int | None = None,
+                            available_now: bool = True) -> list[StreamingQuery]:
+    """Start the two queries keeping the daily KPIs of ``landing_path`` current; read them with
+    :meth:`DailyKpiState.kpis`."""
     state = DailyKpiState(spark, state_path)
-    reader = spark.readStream.schema(schema).format(source_format)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    writer = (reader.load(landing_path).writeStream
-              .foreachBatch(state.apply_batch)
-              .option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    queries = []
+    for name, build, table in (("counts", distinct_counts_by_day, state.counts),
+                               ("sums", sums_by_day, state.sums)):
+        reader = spark.readStream.schema(schema).format(source_format)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        writer = (build(_clean_by_day(reader.load(landing_path))).writeStream
+                  .outputMode("complete")
+                  .foreachBatch(table.write_batch)
+                  .option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/{name}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        queries.append(writer.start())
+    return queries

@@ -11,7 +11,7 @@ from sessionlake.functions.parsing import utc_date
 from sessionlake.operators import marts
 from sessionlake.operators.sessions import validate_sessions
 from sessionlake.sources.landing import landing_days
-from sessionlake.streaming.kpis import KPI_COLUMNS, DailyKpiState, start_daily_kpi_stream
+from sessionlake.streaming.kpis import KPI_COLUMNS, DailyKpiState, start_daily_kpi_streams
 from sessionlake.streaming.silver import start_silver_stream
 
 SILVER_COLUMNS = ("fullVisitorId", "visitId", "visitNumber", "visitStartTime", "source_file", "landed_at",
@@ -50,10 +50,12 @@ def test_kpi_stream_equals_batch_kpis_and_late_rows_update_their_day(spark, scra
     days = landing_days(raw)
     landing, state, checkpoint = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/checkpoint"
     _land(raw, landing, days[: len(days) // 2])
-    start_daily_kpi_stream(spark, landing, state, checkpoint, raw.schema, max_files_per_trigger=20).awaitTermination()
+    for query in start_daily_kpi_streams(spark, landing, state, checkpoint, raw.schema, max_files_per_trigger=20):
+        query.awaitTermination()
     early = {r.date: r.total_sessions for r in DailyKpiState(spark, state).kpis().collect()}
     _land(raw, landing, days[len(days) // 2:])
-    start_daily_kpi_stream(spark, landing, state, checkpoint, raw.schema, max_files_per_trigger=20).awaitTermination()
+    for query in start_daily_kpi_streams(spark, landing, state, checkpoint, raw.schema, max_files_per_trigger=20):
+        query.awaitTermination()
     streamed = DailyKpiState(spark, state).kpis()
     batch = marts.daily_kpis(validate_sessions(raw)).select(*KPI_COLUMNS)
     assert _multiset(streamed) == _multiset(batch)
@@ -61,13 +63,12 @@ def test_kpi_stream_equals_batch_kpis_and_late_rows_update_their_day(spark, scra
     assert any(final[day] > count for day, count in early.items()), "late rows should update earlier days"
 
 
-def test_replaying_a_micro_batch_changes_nothing(spark, scratch, raw):
+def test_replaying_a_micro_batch_rewrites_only_its_own_slot(spark, scratch):
     state = DailyKpiState(spark, f"{scratch}/state")
-    first = raw.where(F.col("landed_at") < F.lit(dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)))
-    second = raw.where(F.col("landed_at") >= F.lit(dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)))
-    state.apply_batch(first, 0)
-    state.apply_batch(second, 1)
-    once = _multiset(state.kpis())
-    state.apply_batch(second, 1)
-    assert _multiset(state.kpis()) == once
-    assert once == _multiset(marts.daily_kpis(validate_sessions(raw)).select(*KPI_COLUMNS))
+    assert state.kpis().count() == 0
+    schema = "date date, total_sessions long, total_users long"
+    day = dt.date(2024, 3, 1)
+    state.counts.write_batch(spark.createDataFrame([(day, 3, 2)], schema), 0)
+    state.counts.write_batch(spark.createDataFrame([(day, 5, 4)], schema), 1)
+    state.counts.write_batch(spark.createDataFrame([(day, 5, 4)], schema), 1)
+    assert [tuple(r) for r in state.counts.read().collect()] == [(day, 5, 4)]
