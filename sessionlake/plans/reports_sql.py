@@ -1,4 +1,4 @@
-"""Reference SQL for the report jobs, written for DuckDB.
+"""Expected-result SQL for the report jobs, written for DuckDB.
 
 Each constant states what one report of :mod:`sessionlake.plans.reports`
 returns, over views named ``raw_sessions``, ``graded_sessions`` and

@@ -8,7 +8,7 @@ Layout under one root folder::
     <root>/_runs                    ledger of started runs and finished stages
 
 Every write replaces its table, so running a stage again never duplicates
-rows. A run records each stage once it has finished; :meth:`Pipeline.resume`
+rows. A run records each stage once it has finished; :meth:`StageRunner.resume`
 reruns the latest run from its first unfinished stage, which repairs a gold
 zone left half-replaced by a failure.
 
@@ -130,7 +130,7 @@ def gold_stage(spark: SparkSession, silver_path: str, gold_root: str,
         log.info("gold table %s written to %s", name, path)
 
 
-class Pipeline:
+class StageRunner:
     """Bronze, silver and gold over one landing folder and one root, restartable."""
 
     def __init__(self, spark: SparkSession, landing_path: str, root: str):
@@ -218,14 +218,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName(f"sessionlake-{args.stage}").getOrCreate()
-    pipeline = Pipeline(spark, args.landing, args.root)
+    runner = StageRunner(spark, args.landing, args.root)
     try:
         if args.stage == "all":
-            pipeline.run()
+            runner.run()
         elif args.stage == "resume":
-            pipeline.resume()
+            runner.resume()
         else:
-            pipeline.run_stage(args.stage, pipeline.current_run())
+            runner.run_stage(args.stage, runner.current_run())
     except Exception:
         log.exception("stage %s failed", args.stage)
         return 1

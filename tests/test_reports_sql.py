@@ -1,4 +1,4 @@
-"""Every report job against its reference SQL, on the regular and the odd tables."""
+"""Every report job against its expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -49,12 +49,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_report_matches_reference_sql(spark, medium_dir, job, sql):
+def test_report_matches_expected_sql(spark, medium_dir, job, sql):
     assert_same_rows(job(spark, medium_dir), sql, medium_dir)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_report_matches_expected_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
 
@@ -67,7 +67,7 @@ ANSI_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", ANSI_CASES, ids=[job.__name__ for job, _ in ANSI_CASES])
-def test_report_matches_reference_sql_with_ansi_off_and_another_time_zone(spark, odd_dir, job, sql):
+def test_report_matches_expected_sql_with_ansi_off_and_another_time_zone(spark, odd_dir, job, sql):
     spark.conf.set("spark.sql.ansi.enabled", "false")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:

@@ -15,7 +15,7 @@ from sessionlake.operators.sessions import SessionSchemaError, session_facts, va
 from sessionlake.plans.stages import (
     GOLD_TABLES,
     SILVER_READ_SCHEMA,
-    Pipeline,
+    StageRunner,
     gold_stage,
     silver_stage,
 )
@@ -39,8 +39,8 @@ def _multiset(df):
     return sorted(map(repr, df.collect()))
 
 
-def _tables(spark, pipeline):
-    layout = pipeline.layout
+def _tables(spark, runner):
+    layout = runner.layout
     result = {"bronze": _multiset(spark.read.parquet(layout.bronze)),
               "silver": _multiset(spark.read.parquet(layout.silver).select(*SILVER_READ_SCHEMA.fieldNames()))}
     for name in GOLD_TABLES:
@@ -50,12 +50,12 @@ def _tables(spark, pipeline):
 
 def test_a_run_lands_grades_and_publishes_and_a_rerun_changes_nothing(spark, scratch, raw):
     as_text = _land_csv(raw, f"{scratch}/landing")
-    pipeline = Pipeline(spark, f"{scratch}/landing", f"{scratch}/lake")
-    pipeline.run()
-    first = _tables(spark, pipeline)
-    manifest = {(r.zone, r.table_name): r.rows for r in pipeline.manifest().collect()}
-    pipeline.run()
-    assert _tables(spark, pipeline) == first
+    runner = StageRunner(spark, f"{scratch}/landing", f"{scratch}/lake")
+    runner.run()
+    first = _tables(spark, runner)
+    manifest = {(r.zone, r.table_name): r.rows for r in runner.manifest().collect()}
+    runner.run()
+    assert _tables(spark, runner) == first
     rows = raw.count()
     assert manifest[("bronze", "sessions")] == manifest[("silver", "sessions")] == rows
     assert manifest[("gold", "session_facts")] == rows
@@ -69,22 +69,22 @@ def test_a_run_lands_grades_and_publishes_and_a_rerun_changes_nothing(spark, scr
 def test_restart_after_a_stop_during_gold_repairs_every_table(spark, scratch, raw):
     landing = f"{scratch}/landing"
     _land_csv(raw, landing)
-    reference = Pipeline(spark, landing, f"{scratch}/reference")
-    reference.run()
+    uninterrupted = StageRunner(spark, landing, f"{scratch}/uninterrupted")
+    uninterrupted.run()
     # An older run on other data leaves every gold table holding different rows.
     older_landing = f"{scratch}/older"
     _land_csv(raw.where(F.col("source_file") < "sessions_20240401"), older_landing)
     root = f"{scratch}/lake"
-    Pipeline(spark, older_landing, root).run()
-    pipeline = Pipeline(spark, landing, root)
-    run_id = pipeline.start()
-    pipeline.run_stage("bronze", run_id)
-    pipeline.run_stage("silver", run_id)
-    gold_stage(spark, pipeline.layout.silver, pipeline.layout.gold_root, GOLD_TABLES[:2])
-    assert pipeline.unfinished(run_id) == ["gold"]
-    assert pipeline.resume() == run_id
-    assert pipeline.unfinished(run_id) == []
-    assert _tables(spark, pipeline) == _tables(spark, reference)
+    StageRunner(spark, older_landing, root).run()
+    runner = StageRunner(spark, landing, root)
+    run_id = runner.start()
+    runner.run_stage("bronze", run_id)
+    runner.run_stage("silver", run_id)
+    gold_stage(spark, runner.layout.silver, runner.layout.gold_root, GOLD_TABLES[:2])
+    assert runner.unfinished(run_id) == ["gold"]
+    assert runner.resume() == run_id
+    assert runner.unfinished(run_id) == []
+    assert _tables(spark, runner) == _tables(spark, uninterrupted)
 
 
 def test_silver_refuses_inputs_without_text_session_columns(spark, scratch, small_dir):
