@@ -1,13 +1,17 @@
 """The visitor summary maintained from daily raw landings, one merge per landing day.
 
 Each landing day's rows are graded, reduced to a per-visitor summary of their
-CLEAN sessions, and merged into the previous summary (earliest first day,
-summed counts). Every merge writes a complete new summary under its own
-folder and is then recorded in a ledger; the current summary is the one of
-the last recorded day. A restart therefore resumes after the last merged day,
-and a merge that stopped half-way is simply done again. Reading the previous
-summary from storage also keeps each day's plan short, however many days
-came before.
+CLEAN sessions (the day's delta), and merged into the previous summary
+(earliest first day, summed counts). Every merge writes a complete new
+summary under its own folder and is then recorded in a ledger; the current
+summary is the one of the last recorded day. A restart therefore resumes
+after the last merged day, and a merge that stopped half-way is simply done
+again. Reading the previous summary from storage also keeps each day's plan
+short, however many days came before.
+
+Catching up on several days grades the whole backlog in one pass and stores
+every day's delta, partitioned by landing day; the merges then read one delta
+partition each instead of scanning the raw rows once per day.
 """
 
 from __future__ import annotations
@@ -15,11 +19,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sessionlake.functions.measures import first_seen, sessions_with_visit_id, total_of
+from sessionlake.functions.parsing import utc_date
 from sessionlake.operators.marts import merge_visitor_summaries, visitor_summary
+from sessionlake.operators.partitioning import spread_rows
 from sessionlake.operators.sessions import validate_sessions
-from sessionlake.sources.landing import landing_days, rows_landed_on
+from sessionlake.sources.landing import LANDING_DATE, landing_days, rows_landed_on
 from sessionlake.sources.storage import Ledger
 
 SUMMARY_SCHEMA = T.StructType([
@@ -53,20 +61,41 @@ class IncrementalVisitorSummary:
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
         return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._summary_path(days[-1]))
 
+    def _merge(self, day: dt.date, delta: DataFrame) -> None:
+        merged = merge_visitor_summaries(self.current(), delta.select(*SUMMARY_SCHEMA.fieldNames()))
+        merged.write.mode("overwrite").parquet(self._summary_path(day))
+        self.ledger.record("merged_day", day.isoformat())
+        self._merged = sorted(self._merged + [day])
+
     def merge_day(self, raw: DataFrame, day: dt.date) -> bool:
         """Merge the CLEAN sessions landed on ``day``; False when that day was merged already."""
         if day in self._merged:
             return False
-        day_summary = visitor_summary(validate_sessions(rows_landed_on(raw, day)))
-        merged = merge_visitor_summaries(self.current(), day_summary.select(*SUMMARY_SCHEMA.fieldNames()))
-        merged.write.mode("overwrite").parquet(self._summary_path(day))
-        self.ledger.record("merged_day", day.isoformat())
-        self._merged = sorted(self._merged + [day])
+        self._merge(day, visitor_summary(validate_sessions(rows_landed_on(raw, day))))
         return True
 
     def catch_up(self, raw: DataFrame) -> DataFrame:
         """Merge every landing day of ``raw`` after the last merged one, oldest first."""
-        for day in landing_days(raw):
-            if day not in self._merged:
-                self.merge_day(raw, day)
+        pending = [day for day in landing_days(raw) if day not in self._merged]
+        if pending:
+            deltas_path = f"{self.state_path}/deltas"
+            graded = validate_sessions(spread_rows(raw)).withColumn(LANDING_DATE, utc_date(F.col("landed_at")))
+            backlog = graded.where(F.col(LANDING_DATE).isin(pending))
+            deltas = daily_visitor_deltas(backlog)
+            (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(LANDING_DATE).parquet(deltas_path))
+            stored = self.spark.read.parquet(deltas_path)
+            for day in pending:
+                self._merge(day, stored.where(F.col(LANDING_DATE) == F.lit(day)))
         return self.current()
+
+
+def daily_visitor_deltas(graded: DataFrame) -> DataFrame:
+    """Per landing day, the visitor summary of that day's CLEAN sessions."""
+    clean = graded.where(F.col("row_quality") == "CLEAN")
+    return clean.groupBy(LANDING_DATE, "fullVisitorId").agg(
+        first_seen().alias("first_seen_date"),
+        sessions_with_visit_id().alias("totals_visits"),
+        total_of("transactions").alias("total_transactions"),
+        total_of("transactionRevenue").alias("total_revenue"),
+    )
