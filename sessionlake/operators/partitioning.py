@@ -2,32 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Columns that together tell landed session records apart. Hashing on all
-# three spreads the rows of one hot visitor (or one shared visit id) over
-# every partition, while exact copies of a record stay together.
-SESSION_SPREAD_COLUMNS = ("fullVisitorId", "visitId", "landed_at")
 
 
-def spread_rows(df: DataFrame, columns: Sequence[str] = SESSION_SPREAD_COLUMNS,
-                min_partitions: int | None = None) -> DataFrame:
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a narrow input over the cluster before CPU-heavy per-row work.
 
     A scan yields one task per file split, so a table stored as a few large
     row groups would parse its JSON on a few cores while the rest stay idle.
     When ``df`` has fewer partitions than ``min_partitions`` (by default the
-    cluster's default parallelism) its rows are hash-partitioned on
-    ``columns`` (those present; round-robin when none is) into that many
-    partitions; only the columns used later are moved. An input that is
-    already split finely enough, as any large table is, is returned unchanged
-    and costs no shuffle.
+    cluster's default parallelism) its rows are dealt round-robin into that
+    many partitions; only the columns used later are moved. Round-robin
+    ignores the values, so no visitor, key or group of identical rows can make
+    one partition larger than the others, and Spark keeps the deal repeatable
+    when a task is retried. An input that is already split finely enough, as
+    any large table is, is returned unchanged and costs no shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    keys = [F.col(name) for name in columns if name in df.columns]
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    return df.repartition(target)
