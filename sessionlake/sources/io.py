@@ -41,6 +41,10 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Text formats write timestamps with every microsecond and the zone offset, so
+# that they read back as the same instant.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
 
@@ -126,6 +130,8 @@ def write_table(df: DataFrame, path: str, format: str = "parquet", mode: str = "
     writer = df.write.format(format).mode(mode)
     if format == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
+    if format in ("csv", "json"):
+        writer = writer.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if partition_by is not None:
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
     if single_file:

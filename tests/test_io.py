@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sessionlake.functions.parsing import utc_text
 from sessionlake.sources.io import (
     TableReadError,
     TableWriteError,
@@ -158,3 +159,20 @@ def test_schema_comparison_ignores_nullability(spark):
     nullable = spark.createDataFrame([("a",)], "s string").schema
     required = spark.range(1).selectExpr("'a' AS s").schema
     assert schema_differences(nullable, required) == []
+
+
+def test_odd_raw_rows_round_trip_through_landing_csv(spark, scratch, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/raw_sessions.parquet")
+    as_text = raw.withColumn("landed_at", utc_text(F.col("landed_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    write_table(as_text.repartition(5), f"{scratch}/landing", "csv")
+    back = read_table(spark, f"{scratch}/landing", "csv")
+    assert back.columns == as_text.columns
+    assert as_text.exceptAll(back).count() == 0 and back.exceptAll(as_text).count() == 0
+
+
+@pytest.mark.parametrize("format", ["json", "orc", "parquet"])
+def test_odd_typed_export_round_trips(spark, scratch, odd_dir, format):
+    export = spark.read.parquet(f"{odd_dir}/sessions_export_v2.parquet")
+    write_table(export, f"{scratch}/{format}", format)
+    back = read_table(spark, f"{scratch}/{format}", format, schema=export.schema)
+    assert export.exceptAll(back).count() == 0 and back.exceptAll(export).count() == 0
