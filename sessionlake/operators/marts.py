@@ -159,6 +159,50 @@ def landing_delay_profile(validated: DataFrame) -> DataFrame:
     return validated.groupBy(delay.alias("delay_days"), F.col("row_quality")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def exact_copy_report(raw: DataFrame) -> DataFrame:
+    """Per source file: rows, and rows that repeat an identical row (every column equal).
+
+    Identical rows share their source file, so each group of copies is
+    counted in its own file; the grouping combines map-side, so one group
+    holding a large share of the rows costs one row per task.
+    """
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    return copies.groupBy("source_file").agg(
+        F.sum("occurrences").alias("rows"),
+        F.sum(F.col("occurrences") - 1).alias("copies"),
+    )
+
+
+def restated_sessions(parsed: DataFrame) -> DataFrame:
+    """Sessions landed again in a restated file: first and latest landing and how the totals changed.
+
+    Expects raw sessions with ``totals_parsed`` added (64-bit lenient totals).
+    A session is a (visitor, visit id) key present in some file named
+    ``sessions_restated_*``; its first and latest landings are the records
+    with the smallest and greatest (landed_at, source_file, totals). A
+    change is NULL when either side is unknown.
+    """
+    keyed = parsed.where(F.col("fullVisitorId").isNotNull() & F.col("visitId").isNotNull())
+    order = [F.col("landed_at"), F.col("source_file"), F.col("totals"), F.col("totals_parsed")]
+    per_key = keyed.groupBy("fullVisitorId", "visitId").agg(
+        F.count(F.lit(1)).alias("landings"),
+        F.count_if(F.col("source_file").startswith("sessions_restated_")).alias("restated"),
+        F.min(F.struct(*order)).alias("first"),
+        F.max(F.struct(*order)).alias("latest"),
+    ).where(F.col("restated") > 0)
+    changes = [
+        (F.col(f"latest.totals_parsed.{field}") - F.col(f"first.totals_parsed.{field}")).alias(f"{field}_change")
+        for field in ("hits", "pageviews", "transactions", "transactionRevenue")
+    ]
+    return per_key.select(
+        "fullVisitorId", "visitId", "landings",
+        F.col("first.landed_at").alias("first_landed_at"),
+        F.col("latest.landed_at").alias("latest_landed_at"),
+        F.col("latest.source_file").alias("latest_source_file"),
+        *changes,
+    )
+
+
 def merge_visitor_summaries(*summaries: DataFrame) -> DataFrame:
     """Merge partial visitor summaries into one, as if built from all their rows at once.
 

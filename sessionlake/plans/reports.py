@@ -255,6 +255,17 @@ def landing_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.landing_delay_profile(validated_sessions(spark, tables_dir))
 
 
+def exact_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and exact copies per landed source file."""
+    return marts.exact_copy_report(tables.raw_sessions(spark, tables_dir))
+
+
+def restated_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions landed again in a restated file, with the change in their totals."""
+    raw = spread_rows(tables.raw_sessions(spark, tables_dir))
+    return marts.restated_sessions(raw.withColumn("totals_parsed", parse_totals_lenient(F.col("totals"))))
+
+
 # --- the typed export, current sessions and whole-table checks --------------------------
 
 def export_v2_in_raw_layout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -405,3 +405,50 @@ SELECT CAST(CAST(timezone('UTC', landed_at) AS DATE) - CAST(timezone('UTC', p_st
        row_quality, count(*) AS rows
 FROM graded GROUP BY 1, 2
 """
+
+EXACT_COPY_REPORT_SQL = r"""
+SELECT source_file, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS copies
+FROM (SELECT source_file, count(*) AS n FROM raw_sessions
+      GROUP BY ALL_COLUMNS_PLACEHOLDER)
+GROUP BY source_file
+""".replace("ALL_COLUMNS_PLACEHOLDER", "fullVisitorId, visitId, visitNumber, visitStartTime, device, totals, date, "
+            "channelGrouping, socialEngagementType, geoNetwork, trafficSource, source_file, landed_at")
+
+_LENIENT_FIELD = (
+    "CASE WHEN json_valid(totals) AND json_type(totals, '$.{f}') IN ('BIGINT', 'UBIGINT') "
+    "THEN TRY_CAST(json_extract_string(totals, '$.{f}') AS BIGINT) "
+    "WHEN json_valid(totals) AND json_type(totals, '$.{f}') = 'VARCHAR' "
+    "AND regexp_full_match(json_extract_string(totals, '$.{f}'), '-?[0-9]+') "
+    "THEN TRY_CAST(json_extract_string(totals, '$.{f}') AS BIGINT) END"
+)
+
+RESTATED_SESSIONS_SQL = r"""
+WITH keyed AS (
+  SELECT fullVisitorId, visitId, landed_at, source_file, totals,
+""" + ",\n".join(f"    {_LENIENT_FIELD.format(f=f)} AS {f}"
+                 for f in ("hits", "pageviews", "transactions", "transactionRevenue")) + r"""
+  FROM raw_sessions WHERE fullVisitorId IS NOT NULL AND visitId IS NOT NULL
+),
+ranked AS (
+  SELECT *,
+    count(*) OVER w AS landings,
+    count(*) FILTER (WHERE starts_with(source_file, 'sessions_restated_')) OVER w AS restated,
+    row_number() OVER (PARTITION BY fullVisitorId, visitId
+                       ORDER BY landed_at, source_file NULLS FIRST, totals NULLS FIRST, hits NULLS FIRST,
+                                pageviews NULLS FIRST, transactions NULLS FIRST,
+                                transactionRevenue NULLS FIRST) AS first_rank,
+    row_number() OVER (PARTITION BY fullVisitorId, visitId
+                       ORDER BY landed_at DESC, source_file DESC NULLS LAST, totals DESC NULLS LAST,
+                                hits DESC NULLS LAST, pageviews DESC NULLS LAST, transactions DESC NULLS LAST,
+                                transactionRevenue DESC NULLS LAST) AS latest_rank
+  FROM keyed
+  WINDOW w AS (PARTITION BY fullVisitorId, visitId)
+)
+SELECT l.fullVisitorId, l.visitId, l.landings, f.landed_at AS first_landed_at, l.landed_at AS latest_landed_at,
+       l.source_file AS latest_source_file,
+       l.hits - f.hits AS hits_change, l.pageviews - f.pageviews AS pageviews_change,
+       l.transactions - f.transactions AS transactions_change,
+       l.transactionRevenue - f.transactionRevenue AS transactionRevenue_change
+FROM ranked l JOIN ranked f ON l.fullVisitorId = f.fullVisitorId AND l.visitId = f.visitId
+WHERE l.latest_rank = 1 AND f.first_rank = 1 AND l.restated > 0
+"""

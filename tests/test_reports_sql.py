@@ -45,6 +45,8 @@ CASES = [
     (reports.load_audit, reports_sql.LOAD_AUDIT_SQL),
     (reports.channel_daily_kpis, reports_sql.CHANNEL_DAILY_KPIS_SQL),
     (reports.landing_delay_profile, reports_sql.LANDING_DELAY_PROFILE_SQL),
+    (reports.exact_copy_report, reports_sql.EXACT_COPY_REPORT_SQL),
+    (reports.restated_sessions, reports_sql.RESTATED_SESSIONS_SQL),
 ]
 
 
