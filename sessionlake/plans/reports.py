@@ -257,7 +257,7 @@ def landing_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and exact copies per landed source file."""
-    return marts.exact_copy_report(tables.raw_sessions(spark, tables_dir))
+    return marts.exact_copy_report(spread_rows(tables.raw_sessions(spark, tables_dir)))
 
 
 def restated_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
