@@ -3,6 +3,8 @@
 Each merge reads the current version, merges the batch's keyed rows into it
 with :func:`sessionlake.operators.upsert.merge_latest` and writes the result
 as the next version; the version counts once recorded in the table's ledger.
+Versions alternate between two slot folders, so a merge never overwrites
+the current version and storage stays at two copies of the table.
 Rows missing a key column are not merged: they are written to a quarantine
 folder under the batch's name. Merging the same batch again gives the same
 table and rewrites the same quarantine folder, so a retried merge never
@@ -29,7 +31,7 @@ class CurrentSessionsTable:
         self.ledger = Ledger(spark, f"{self.path}/_versions")
 
     def _version_path(self, version: int) -> str:
-        return f"{self.path}/versions/v={version}"
+        return f"{self.path}/versions/slot={version % 2}"
 
     def versions(self) -> list[int]:
         return sorted(int(key) for key in self.ledger.keys("version"))

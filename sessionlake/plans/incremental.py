@@ -3,10 +3,12 @@
 Each landing day's rows are graded, reduced to a per-visitor summary of their
 CLEAN sessions (the day's delta), and merged into the previous summary
 (earliest first day, summed counts). Every merge writes a complete new
-summary under its own folder and is then recorded in a ledger; the current
-summary is the one of the last recorded day. A restart therefore resumes
-after the last merged day, and a merge that stopped half-way is simply done
-again. Reading the previous summary from storage also keeps each day's plan
+summary and is then recorded in a ledger. Summaries alternate between two
+slot folders by the number of merges so far: a merge reads the current slot
+and replaces the other, so storage stays at two summaries however many days
+pass, and the current summary is untouched until the next one is recorded.
+A restart therefore resumes after the last merged day, and a merge that
+stopped half-way is simply done again. Reading the previous summary from storage also keeps each day's plan
 short, however many days came before.
 
 Catching up on several days grades the whole backlog in one pass and stores
@@ -48,8 +50,8 @@ class IncrementalVisitorSummary:
         self.ledger = Ledger(spark, f"{self.state_path}/_merges")
         self._merged = sorted(dt.date.fromisoformat(key) for key in self.ledger.keys("merged_day"))
 
-    def _summary_path(self, day: dt.date) -> str:
-        return f"{self.state_path}/summary/after={day.isoformat()}"
+    def _slot_path(self, merges: int) -> str:
+        return f"{self.state_path}/summary/slot={merges % 2}"
 
     def merged_days(self) -> list[dt.date]:
         return list(self._merged)
@@ -59,11 +61,11 @@ class IncrementalVisitorSummary:
         days = self.merged_days()
         if not days:
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._summary_path(days[-1]))
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._slot_path(len(days) - 1))
 
     def _merge(self, day: dt.date, delta: DataFrame) -> None:
         merged = merge_visitor_summaries(self.current(), delta.select(*SUMMARY_SCHEMA.fieldNames()))
-        merged.write.mode("overwrite").parquet(self._summary_path(day))
+        merged.write.mode("overwrite").parquet(self._slot_path(len(self._merged)))
         self.ledger.record("merged_day", day.isoformat())
         self._merged = sorted(self._merged + [day])
 
