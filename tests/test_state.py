@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sessionlake.functions.parsing import utc_date
 from sessionlake.operators.marts import visitor_summary
 from sessionlake.operators.sessions import RAW_COLUMNS, validate_sessions
 from sessionlake.operators.upsert import latest_by_key, merge_latest, without_key
@@ -53,6 +54,21 @@ def test_daily_loads_happen_once_and_resume_after_a_stop(spark, scratch, raw):
     assert _multiset(second.table(list(RAW_COLUMNS))) == _multiset(raw)
 
 
+def test_daily_loads_from_a_landing_stored_by_day_read_only_that_day(spark, scratch, raw):
+    landing_path = f"{scratch}/landing"
+    raw.withColumn("landing_day", utc_date(F.col("landed_at"))).write.partitionBy("landing_day").parquet(landing_path)
+    landing = spark.read.parquet(landing_path)
+    day = landing_days(raw)[3]
+    plan = rows_landed_on(landing, day, day_column="landing_day")._jdf.queryExecution().executedPlan().toString()
+    assert f"PartitionFilters: [isnotnull(landing_day" in plan and str(day) in plan
+    loader = DailyBronzeLoader(spark, f"{scratch}/bronze", day_column="landing_day")
+    first_days = landing_days(landing)[:5]
+    for each in first_days:
+        loader.load_day(landing, each)
+    expected = raw.where(utc_date(F.col("landed_at")).isin(first_days))
+    assert _multiset(loader.table(list(RAW_COLUMNS))) == _multiset(expected)
+
+
 def test_a_day_landed_but_not_recorded_is_replaced_not_duplicated(spark, scratch, raw):
     day = landing_days(raw)[0]
     loader = DailyBronzeLoader(spark, f"{scratch}/bronze")
