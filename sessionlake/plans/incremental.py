@@ -44,8 +44,10 @@ SUMMARY_SCHEMA = T.StructType([
 class IncrementalVisitorSummary:
     """A visitor summary kept current by merging one landing day at a time."""
 
-    def __init__(self, spark: SparkSession, state_path: str):
+    def __init__(self, spark: SparkSession, state_path: str, day_column: str | None = None):
+        """``day_column`` names the landing's per-day partition column, if it has one."""
         self.spark = spark
+        self.day_column = day_column
         self.state_path = state_path.rstrip("/")
         self.ledger = Ledger(spark, f"{self.state_path}/_merges")
         self._merged = sorted(dt.date.fromisoformat(key) for key in self.ledger.keys("merged_day"))
@@ -73,7 +75,8 @@ class IncrementalVisitorSummary:
         """Merge the CLEAN sessions landed on ``day``; False when that day was merged already."""
         if day in self._merged:
             return False
-        self._merge(day, visitor_summary(validate_sessions(rows_landed_on(raw, day))))
+        rows = rows_landed_on(raw, day, day_column=self.day_column)
+        self._merge(day, visitor_summary(validate_sessions(rows)))
         return True
 
     def catch_up(self, raw: DataFrame) -> DataFrame:
@@ -81,6 +84,8 @@ class IncrementalVisitorSummary:
         pending = [day for day in landing_days(raw) if day not in self._merged]
         if pending:
             deltas_path = f"{self.state_path}/deltas"
+            if self.day_column is not None:
+                raw = raw.where(F.col(self.day_column).isin(pending)).drop(self.day_column)
             graded = validate_sessions(spread_rows(raw)).withColumn(LANDING_DATE, utc_date(F.col("landed_at")))
             backlog = graded.where(F.col(LANDING_DATE).isin(pending))
             deltas = daily_visitor_deltas(backlog)

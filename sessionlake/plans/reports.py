@@ -15,6 +15,8 @@ They fall in four groups:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,8 @@ from sessionlake.operators.sessions import (
 from sessionlake.operators.upsert import latest_by_key
 from sessionlake.sources import tables
 
+log = logging.getLogger("sessionlake.reports")
+
 _GRADE_INPUT_COLUMNS = ("fullVisitorId", "visitId", "visitNumber", "visitStartTime", "totals")
 
 
@@ -284,16 +288,23 @@ def current_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and top-level columns of each session table."""
+    """Rows and top-level columns of each session table, also written to the job log.
+
+    The counts of all three tables come from one job; the result holds one
+    row per table, so bringing it to the driver for the log is bounded.
+    """
     parts = []
     for name in (tables.RAW_SESSIONS, tables.GRADED_SESSIONS, tables.SESSIONS_EXPORT_V2):
         df = tables.load(spark, tables_dir, name)
         parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.col("rows"), F.lit(len(df.columns)).alias("columns")))
-    result = parts[0]
+    counts = parts[0]
     for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        counts = counts.unionByName(part)
+    rows = counts.collect()
+    for row in rows:
+        log.info("%s loaded with %d rows and %d columns", row.table_name, row.rows, row.columns)
+    return spark.createDataFrame(rows, counts.schema)
 
 
 def raw_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
