@@ -21,17 +21,14 @@ DEVICE_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name
 
 TOTALS_SCHEMA = T.StructType([T.StructField(name, T.IntegerType(), True) for name in TOTALS_FIELDS])
 
-# Lenient totals: the same keys as 64-bit integers.
-TOTALS_LONG_SCHEMA = T.StructType([T.StructField(name, T.LongType(), True) for name in TOTALS_FIELDS])
-
 # The same keys read as raw text, so that quoted numbers can be accepted.
 _TOTALS_TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in TOTALS_FIELDS])
 
 # Number text accepted by the integer readers: blanks around, a sign, digits and
 # an optional fractional part (".5" and "5." included).
 _NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
-_SIGN = r"^\s*([+-]?)"
-_WHOLE_DIGITS = r"^\s*[+-]?(\d*)"
+# The same text reduced to its sign and whole digits (" -12.9 " -> "-12", ".5" -> "").
+_SIGN_AND_WHOLE = r"^\s*([+-]?)(\d*)(\.\d*)?\s*$"
 
 _SECONDS_PER_DAY = 86400
 
@@ -81,9 +78,8 @@ def read_integer_text(text: Column | str, type_name: str = "long") -> Column:
     the range of ``type_name`` (``'long'`` or ``'int'``), reads NULL.
     """
     text = _as_column(text)
-    whole = F.regexp_extract(text, _WHOLE_DIGITS, 1)
-    digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    number = F.concat(F.regexp_extract(text, _SIGN, 1), digits)
+    whole = F.regexp_replace(text, _SIGN_AND_WHOLE, "$1$2")
+    number = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
     return F.when(text.rlike(_NUMBER_TEXT), number.try_cast(type_name))
 
 
