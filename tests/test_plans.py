@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sessionlake.operators import marts
+from sessionlake.operators.partitioning import spread_rows
 from sessionlake.plans import reports
 from sessionlake.plans.stages import read_silver
 
@@ -65,3 +66,16 @@ def test_no_cross_joins(spark, small_dir):
     for job in (reports.gold_consistency_check, reports.load_audit):
         plan = _plan(job(spark, small_dir))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_single_split_inputs_are_dealt_round_robin_and_parsed_after_the_deal(spark, small_dir):
+    plan = _plan(reports.raw_daily_kpis(spark, small_dir))
+    assert "RoundRobinPartitioning" in plan
+    # The plan prints top-down: the parse generator and the grade filter sit above the deal.
+    assert plan.index("Generate inline") < plan.index("RoundRobinPartitioning")
+
+
+def test_inputs_with_enough_splits_are_not_shuffled_again(spark):
+    wide = spark.range(0, 1000, numPartitions=16)
+    assert spread_rows(wide, min_partitions=8) is wide
+    assert spread_rows(wide.coalesce(1), min_partitions=8).rdd.getNumPartitions() == 8
