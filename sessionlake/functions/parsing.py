@@ -37,13 +37,24 @@ def _as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _object_text(text: Column) -> Column:
+    """Text the JSON reader may parse: it must end with the object's closing brace.
+
+    The reader stops after the first complete value, so an object followed by
+    other text would otherwise be read; such text, like any other that is not
+    one JSON object, is replaced by text the reader rejects, which gives a
+    struct of NULLs. NULL stays NULL.
+    """
+    return F.when(text.rlike(r"\}\s*$"), text).when(text.isNotNull(), F.lit("not json"))
+
+
 def parse_device(text: Column | str) -> Column:
     """Device JSON text to ``struct<browser, operatingSystem, deviceCategory>``.
 
     Keys match case-sensitively and JSON escapes are decoded. Text that is not
-    a JSON object gives a struct of NULLs; NULL or empty text gives NULL.
+    one JSON object gives a struct of NULLs; NULL text gives NULL.
     """
-    return F.from_json(_as_column(text), DEVICE_SCHEMA)
+    return F.from_json(_object_text(_as_column(text)), DEVICE_SCHEMA)
 
 
 def parse_totals(text: Column | str) -> Column:
@@ -51,8 +62,9 @@ def parse_totals(text: Column | str) -> Column:
 
     A field is NULL when its key is absent, quoted, fractional, written with an
     exponent or outside the 32-bit range; other fields of the row are kept.
+    Text that is not one JSON object gives a struct of NULLs.
     """
-    return F.from_json(_as_column(text), TOTALS_SCHEMA)
+    return F.from_json(_object_text(_as_column(text)), TOTALS_SCHEMA)
 
 
 def parse_totals_lenient(text: Column | str) -> Column:
@@ -62,7 +74,7 @@ def parse_totals_lenient(text: Column | str) -> Column:
     digits only (``"4"``) is accepted. Fractions, exponents, other text and
     values beyond 64 bits give NULL.
     """
-    raw = F.from_json(_as_column(text), _TOTALS_TEXT_SCHEMA)
+    raw = F.from_json(_object_text(_as_column(text)), _TOTALS_TEXT_SCHEMA)
     fields = []
     for name in TOTALS_FIELDS:
         value = raw.getField(name)

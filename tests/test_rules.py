@@ -134,18 +134,25 @@ def test_null_fails_grading_is_stricter(spark):
 
 
 def test_json_keys_are_case_sensitive_and_escapes_decoded(spark):
-    # Made-up device texts: a capitalised key, an escaped quote, non-ASCII and trailing blanks.
+    # Made-up device texts: a capitalised key, an escaped quote, non-ASCII, trailing blanks, cut-off and
+    # trailing text, an empty text.
     rows = [
         ("111111", "1", "1", "20170801", '{"Browser":"Chrome","deviceCategory":"desktop"}', CLEAN_ROW[5]),
         ("111111", "1", "1", "20170801", '{"browser":"Ch\\"rome ","deviceCategory":"désktop"}', CLEAN_ROW[5]),
         ("111111", "1", "1", "20170801", '{"browser":"Chr', CLEAN_ROW[5]),
         ("111111", "1", "1", "20170801", None, CLEAN_ROW[5]),
+        ("111111", "1", "1", "20170801", '{"browser":"Opera"} trailing words', CLEAN_ROW[5]),
+        ("111111", "1", "1", "20170801", "", CLEAN_ROW[5]),
+        ("111111", "1", "1", "20170801", '{"browser":"Edge"}\t\n', CLEAN_ROW[5]),
     ]
     parsed = [row.device_parsed for row in _grade(spark, rows)]
     assert parsed[0].browser is None and parsed[0].deviceCategory == "desktop"
     assert parsed[1].browser == 'Ch"rome ' and parsed[1].deviceCategory == "désktop"
     assert parsed[2] is not None and parsed[2].browser is None
     assert parsed[3] is None
+    assert parsed[4] is not None and parsed[4].browser is None
+    assert parsed[5] is not None and parsed[5].browser is None
+    assert parsed[6].browser == "Edge"
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark):
