@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlake.llm.line_dedup import drop_repeated_lines
+from sessionlake.llm.near_duplicates import near_duplicates
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +21,8 @@ def repeated_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, how many go because other documents hold them, and a digest of what stays."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return drop_repeated_lines(documents).select("doc_id", "n_lines", "n_dropped", _text_digest())
+
+
+def near_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the size of its shingle set, its group of near duplicates and whether it stays."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))
