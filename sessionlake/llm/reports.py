@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlake.llm.decontamination import benchmark_leaks
+from sessionlake.llm.licences import licence_texts
 from sessionlake.llm.line_dedup import drop_repeated_lines
 from sessionlake.llm.near_duplicates import near_duplicates
+from sessionlake.llm.personal_data import replace_personal_data
+from sessionlake.llm.quality import fit_quality, score_quality
+from sessionlake.llm.source_mix import mix_sources
+
+#: Documents that score less are of low quality.
+KEEP_SCORE = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +34,37 @@ def repeated_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the size of its shingle set, its group of near duplicates and whether it stays."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the probability that its text is of good quality, by a model that four fifths of the labels taught.
+
+    ``held_out`` marks the fifth of all documents, by a checksum of the id, whose labels the model never saw.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_quality(documents, _table(spark, tables_dir, "labels").where(~held_out))
+    return score_quality(documents, model) \
+        .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def licence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document or line that is the text or notice of a known licence."""
+    return licence_texts(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark text that a document holds, small changes included."""
+    return benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def source_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its words, those of its source, the source's target and how many words the mix takes."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return mix_sources(documents).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with stand-ins for the personal data and secrets in its text."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(documents, key="sessionlake reports").select("doc_id", "text", "n_replaced")
