@@ -209,3 +209,12 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id")) \
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def drop_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
+    """The documents that :func:`near_duplicates` keeps, one of each group, unchanged.
+
+    Of rows alike in ``doc_id`` and text one stays.
+    """
+    dropped = near_duplicates(documents, percent).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
+    return documents.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti").dropDuplicates(["doc_id", "text"])

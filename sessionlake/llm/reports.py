@@ -9,9 +9,12 @@ from sessionlake.llm.decontamination import benchmark_leaks
 from sessionlake.llm.licences import licence_texts
 from sessionlake.llm.line_dedup import drop_repeated_lines
 from sessionlake.llm.near_duplicates import near_duplicates
+from sessionlake.llm.near_vectors import near_vectors
 from sessionlake.llm.personal_data import replace_personal_data
 from sessionlake.llm.quality import fit_quality, score_quality
-from sessionlake.llm.source_mix import mix_sources
+from sessionlake.llm.repeated_passages import drop_repeated_passages
+from sessionlake.llm.repeated_strings import drop_repeated_strings
+from sessionlake.llm.source_mix import WORD, mix_sources
 
 #: Documents that score less are of low quality.
 KEEP_SCORE = 0.3
@@ -36,16 +39,20 @@ def near_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, tables_dir, "documents"))
 
 
-def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: the probability that its text is of good quality, by a model that four fifths of the labels taught.
+def held_out():
+    """Whether a document is in the fifth, by a checksum of its id, whose labels no model sees."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
-    ``held_out`` marks the fifth of all documents, by a checksum of the id, whose labels the model never saw.
-    """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = fit_quality(documents, _table(spark, tables_dir, "labels").where(~held_out))
-    return score_quality(documents, model) \
-        .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+def quality_scores(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents with the ``score`` of a model that the labels of the other four fifths taught."""
+    return score_quality(documents, fit_quality(documents, _table(spark, tables_dir, "labels").where(~held_out())))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the probability that its text is of good quality, and whether its label was held out."""
+    return quality_scores(spark, _table(spark, tables_dir, "documents").select("doc_id", "text"), tables_dir) \
+        .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
 
 
 def licence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +75,21 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with stand-ins for the personal data and secrets in its text."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return replace_personal_data(documents, key="sessionlake reports").select("doc_id", "text", "n_replaced")
+
+
+def near_vectors_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding: its links to near vectors of the same label, its group and whether it stays."""
+    return near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_strings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its bytes, those in strings of 400 bytes that stand elsewhere too, and a digest of what stays."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return drop_repeated_strings(documents).select("doc_id", "n_bytes", "n_removed", "n_spans", _text_digest())
+
+
+def repeated_passages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its words, those in 13-word passages of earlier documents, and a digest of the words that stay."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    words = F.array_join(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), " ")
+    return drop_repeated_passages(documents).withColumn("text", words).select("doc_id", "n_words", "n_removed", _text_digest())

@@ -52,17 +52,16 @@ def cut_spans(documents: DataFrame, spans: DataFrame, cut: Callable[[Texts, pa.L
             for part in slices(texts):
                 stays, *found = cut(part, batch["spans"].slice(part.first_row, len(part)))
                 offsets = np.concatenate([[0], np.cumsum(stays)])[part.offsets]
-                parts.append(pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(part.data[stays])))
+                parts.append(pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(part.data[stays])]))
                 numbers.append(found)
-            text = pa.chunked_array(parts, pa.large_string()).cast(pa.string()).combine_chunks()
-            text = text.chunk(0) if isinstance(text, pa.ChunkedArray) else text
+            text = pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch["input"], text, *(pa.array(np.concatenate([np.zeros(0, np.int64), *(n[i] for n in numbers)]).astype(np.int64))
                                          for i in range(len(counts)))], ["input", "cut", *counts])
 
-    schema = joined.select("input").schema.add("cut", "string")
+    schema = joined.select("input").schema.add("cut", "binary")
     for name in counts:
         schema = schema.add(name, "long")
     done = joined.mapInArrow(rewrite, schema)
     return with_results(done, documents.columns, {
-        "text": F.when(F.col("input.text").isNotNull(), F.col("cut")), **{name: F.col(name) for name in counts}})
+        "text": F.when(F.col("input.text").isNotNull(), F.col("cut").cast("string")), **{name: F.col(name) for name in counts}})
