@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionlake.llm.arrow_groups import whole_groups
 from sessionlake.llm.repeat_filter import seen_again, suspects
 from sessionlake.llm.storage import materialize
-from sessionlake.llm.text_arrays import Texts, mix, slices
+from sessionlake.llm.text_arrays import SLICE_BYTES, Texts, mix, slices
 from sessionlake.llm.text_cuts import covered, cut_spans, document_keys
 
 LENGTH = 400
@@ -19,6 +20,8 @@ LENGTH = 400
 FIRST = 25
 ANCHOR = 50
 FILTER_LOG2 = 27
+#: Distinct pieces with one anchor that meet in a task at once.
+BLOCK = 1000
 
 
 def _buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -45,7 +48,7 @@ def _buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     anchors = np.minimum(least[at], least[at + whole - span])
-    return bucket[at], anchors, offsets, short[at] == anchors
+    return bucket[at], mix(anchors), offsets, short[at] == anchors  # the least hashes alone would crowd one part of a filter
 
 
 def _new(anchors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -56,53 +59,67 @@ def _new(anchors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return new
 
 
-def _anchors(column):
-    """The anchors of a column's texts, twice where one stands twice within reach of itself."""
-    def anchors(batch):
-        for texts in slices(batch[column]):
-            _, anchor, offsets, leads = _buckets(texts)
-            if len(anchor):
-                new = _new(anchor, offsets)
-                starts = np.flatnonzero(new)
-                # An anchor that starts a string and is still the anchor of the next one has a copy behind it.
-                twice = np.logical_or.reduceat(leads & ~np.append(new[1:], True), starts)
-                yield np.concatenate([anchor[starts], anchor[starts][twice]])
-    return anchors
+def _runs(anchors: np.ndarray, offsets: np.ndarray, leads: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and size of every run of strings with one anchor, and whether the anchor stands twice in it."""
+    new = _new(anchors, offsets)
+    starts = np.flatnonzero(new)
+    # An anchor that starts a string and is still the anchor of the next one has a copy behind it.
+    return starts, np.diff(np.append(starts, len(new))), np.logical_or.reduceat(leads & ~np.append(new[1:], True), starts)
+
+
+def _anchors(batch):
+    """The anchors of all texts, twice where one stands twice within reach of itself."""
+    for texts in slices(batch["text"]):
+        _, anchors, offsets, leads = _buckets(texts)
+        if len(anchors):
+            starts, _, twice = _runs(anchors, offsets, leads)
+            yield np.concatenate([anchors[starts], anchors[starts][twice]])
 
 
 def _pieces(repeated):
-    """Pieces of text around strings that may repeat, cut at places which the text itself decides."""
+    """The text of every run whose anchor may stand elsewhere too."""
     def pieces(batches):
         for batch in batches:
             for texts in slices(batch["text"]):
-                _, anchors, offsets, _ = _buckets(texts)
+                _, anchors, offsets, leads = _buckets(texts)
                 if not len(anchors):
                     continue
-                cut = _new(anchors, offsets) & (anchors & np.uint64(0x300) == 0)
-                cut[offsets[:-1][np.diff(offsets) > 0]] = True
-                starts = np.flatnonzero(cut)
-                sizes = np.diff(np.append(starts, len(anchors)))
-                chosen = np.logical_or.reduceat(suspects(repeated.value, anchors), starts)
-                starts, sizes = starts[chosen], sizes[chosen]
+                starts, sizes, twice = _runs(anchors, offsets, leads)
+                chosen = suspects(repeated.value, anchors[starts])
+                starts, sizes, twice = starts[chosen], sizes[chosen], twice[chosen]
                 row = np.searchsorted(offsets, starts, side="right") - 1
                 places, data = starts - offsets[row], texts.data.tobytes()
                 found = [data[a:a + n + LENGTH - 1] for a, n in zip((texts.offsets[row] + places).tolist(), sizes.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch[c].take(pa.array(row + texts.first_row)) for c in ("of_id", "of_text")), pa.array(places), pa.array(sizes),
+                     pa.array(anchors[starts].view(np.int64)), pa.array(twice),
                      pa.array([hashlib.blake2b(piece, digest_size=16).digest() for piece in found], pa.binary()), pa.array(found, pa.binary())],
-                    ["of_id", "of_text", "start", "size", "digest", "piece"])
+                    ["of_id", "of_text", "start", "size", "anchor", "twice", "digest", "piece"])
     return pieces
 
 
-def _shared_buckets(near):
-    """Buckets of the strings of distinct pieces whose anchor stands in several places, with row and place in the piece."""
-    def strings(column):
-        for texts in slices(column):
-            buckets, anchors, offsets, _ = _buckets(texts)
-            keep = np.flatnonzero(suspects(near.value, anchors))
-            row = np.searchsorted(offsets, keep, side="right") - 1
-            yield buckets[keep], row + texts.first_row, keep - offsets[row]
-    return strings
+def _repeats(batches):
+    """For the pieces of each meeting: where strings start that stand in it twice, as pairs of first and last-but-one."""
+    for rows, bounds in whole_groups(batches, "meeting"):
+        size = np.concatenate([[0], np.cumsum([len(p) for p in rows["piece"].to_pylist()])])
+        start = 0
+        while start < len(rows):
+            # Whole meetings of about a slice together, or a single larger one.
+            end = int(bounds[max(np.searchsorted(size[bounds], size[start] + SLICE_BYTES, side="right") - 1, np.searchsorted(bounds, start, side="right"))])
+            part = rows.slice(start, end - start)
+            buckets, _, offsets, _ = _buckets(next(slices(part["piece"], 1 << 62)))
+            meeting = np.repeat(part["meeting"].to_numpy().view(np.uint64), np.diff(offsets))
+            _, same, times = np.unique(mix(buckets + meeting * np.uint64(0x9E3779B97F4A7C15)), return_inverse=True, return_counts=True)
+            again = np.concatenate([[False], times[same] > 1, [False]])
+            ends = np.zeros(len(again), bool)
+            ends[offsets] = True
+            edge = again[1:-1] & (~again[:-2] | ends[:-2])
+            first = np.flatnonzero(edge)
+            last = np.flatnonzero(again[1:-1] & (~again[2:] | ends[1:-1])) + 1
+            row = np.searchsorted(offsets, first, side="right") - 1
+            yield pa.RecordBatch.from_arrays([part["digest"].combine_chunks().take(pa.array(row)), pa.array(first - offsets[row]), pa.array(last - offsets[row])],
+                                             ["digest", "first", "last"])
+            start = end
 
 
 def _cut(texts: Texts, spans: pa.ListArray) -> tuple:
@@ -125,33 +142,30 @@ def drop_repeated_strings(documents: DataFrame) -> DataFrame:
     inside a character; ``make_valid_utf8`` repairs such texts. NULL texts stay NULL, shorter texts stay whole.
     Rows alike in ``doc_id`` and text are copies of each other.
 
-    Two Bloom filters over sparse anchors leave out what occurs once. Pieces that repeat as a whole need no
-    closer look than their digest. Of distinct pieces, strings with an anchor in common are told apart by buckets:
-    those of 25 bytes, refined by the buckets at later offsets until they stand for 400 bytes, and counted.
+    Two Bloom filters over sparse anchors leave out what occurs once. Pieces of text with one anchor that repeat as
+    a whole need no closer look than their digest. Distinct pieces with an anchor in common meet, block by block if
+    they are many, and their strings are told apart by buckets: those of 25 bytes, refined by the buckets at later
+    offsets until they stand for 400 bytes.
     """
     texts = documents.select(*[c.alias(n) for n, c in document_keys().items()], "text")
-    repeated = seen_again(texts.select("text"), _anchors("text"), FILTER_LOG2)
-    pieces = materialize(texts.mapInArrow(
-        _pieces(repeated), "of_id long, of_text long, start long, size long, digest binary, piece binary"), "pieces")
-    distinct = materialize(pieces.groupBy("digest").agg(F.count("*").alias("copies"), F.first("piece").alias("piece")), "distinct-pieces")
-
-    strings = _shared_buckets(seen_again(distinct.select("piece"), _anchors("piece"), FILTER_LOG2))
-    again = seen_again(distinct.select("piece"), lambda batch: (found[0] for found in strings(batch["piece"])), FILTER_LOG2)
-
-    def places(batches):
-        for batch in batches:
-            for buckets, row, place in strings(batch["piece"]):
-                keep = suspects(again.value, buckets)
-                yield pa.RecordBatch.from_arrays([batch["digest"].take(pa.array(row[keep])), pa.array(place[keep]), pa.array(buckets[keep].view(np.int64))],
-                                                 ["digest", "place", "bucket"])
-
-    members = materialize(distinct.mapInArrow(places, "digest binary, place long, bucket long"), "members")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    parts = members.join(shared, "bucket").groupBy("digest").agg(F.collect_set("place").alias("places"))
+    repeated = seen_again(texts.select("text"), _anchors, FILTER_LOG2)
+    pieces = materialize(texts.mapInArrow(_pieces(repeated), "of_id long, of_text long, start long, size long, anchor long, "
+                                          "twice boolean, digest binary, piece binary"), "pieces")
+    distinct = materialize(pieces.groupBy("anchor", "digest").agg(
+        F.count("*").alias("copies"), F.first("twice").alias("twice"), F.first("piece").alias("piece")), "distinct-pieces")
+
+    crowds = distinct.groupBy(F.col("anchor").alias("of")).agg(F.count("*").alias("n"), F.max("twice").alias("any")) \
+        .where("n > 1 or any").select("of", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    meetings = distinct.join(crowds, F.col("anchor") == F.col("of")).withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks"))) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+        .select("digest", "piece", F.xxhash64("anchor", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"))
+    parts = materialize(meetings.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_repeats, "digest binary, first long, last long"), "repeats") \
+        .groupBy("digest").agg(F.collect_set(F.struct("first", "last")).alias("places"))
     known = distinct.select("digest", "copies").join(parts, "digest", "left").where("copies > 1 or places is not null")
 
     start = F.col("start")
     spans = F.when(F.col("copies") > 1, F.array(start, start + F.col("size"))) \
-        .otherwise(F.flatten(F.transform("places", lambda p: F.array(start + p, start + p + 1))))
-    found = pieces.drop("piece").join(known, "digest").groupBy("of_id", "of_text").agg(F.flatten(F.collect_list(spans)).alias("spans"))
+        .otherwise(F.flatten(F.transform("places", lambda p: F.array(start + p["first"], start + p["last"]))))
+    found = pieces.select("of_id", "of_text", "start", "size", "digest").join(known, "digest") \
+        .groupBy("of_id", "of_text").agg(F.flatten(F.collect_list(spans)).alias("spans"))
     return cut_spans(documents, found, _cut, ("n_bytes", "n_removed", "n_spans"))

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sessionlake.llm import repeated_strings
 from sessionlake.llm.repeated_strings import drop_repeated_strings
 
 
@@ -58,6 +59,12 @@ def test_same_as_a_plain_count(documents):
     assert found(documents(rows).repartition(4)) == plainly(rows)
 
 
+def test_pieces_of_common_anchors_meet_block_by_block(documents, monkeypatch):
+    monkeypatch.setattr(repeated_strings, "BLOCK", 2)
+    rows = made_up()
+    assert found(documents(rows)) == plainly(rows)
+
+
 def test_odd_rows_and_columns(documents):
     text = "".join(map(str, range(200)))
     df = documents([(4, text), (4, text), (None, "own" + text[:300]), (9, None), (10, "z" * 1500000)]).withColumns(
