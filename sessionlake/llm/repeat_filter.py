@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 
+from sessionlake.llm.storage import short_lived_shuffles
+
 PARTS_LOG2 = 6
 
 
@@ -61,7 +63,9 @@ def seen_again(corpus: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterable
 
     parts = corpus.mapInArrow(deal, "part int, hashes binary").repartition("part").mapInArrow(fill, "part int, bits binary")
     whole = np.zeros((1 << PARTS_LOG2, (1 << part_log2) // 8), np.uint8)
-    for part, bits in parts.collect():
+    with short_lived_shuffles(corpus.sparkSession):
+        filled = parts.collect()
+    for part, bits in filled:
         whole[part] = np.frombuffer(bits, np.uint8)
     return corpus.sparkSession.sparkContext.broadcast(whole)
 

@@ -29,7 +29,7 @@ def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     anchors = runs[at] if len(at) else np.zeros(0, np.uint64)
     for step in range(1, WINDOW - ANCHOR + 1):
         anchors = np.minimum(anchors, runs[at + step]) if len(at) else anchors
-    return hashes, anchors, offsets
+    return hashes, mix(anchors), offsets  # the least hashes alone would crowd one part of a filter
 
 
 def _new(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -126,7 +126,8 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     branching = seen_again(distinct.select("windows"), lambda b: [np.frombuffer(b"".join(b["windows"].to_pylist()), np.uint64)], FILTER_LOG2)
     edges = materialize(distinct.mapInArrow(_edges(branching), "key_a long, key_b long, first_id long, place int, window long"), "edges")
     lowest = edges.groupBy("window").agg(F.min("first_id").alias("lowest"), F.max("first_id").alias("highest")).where("lowest < highest")
-    parts = edges.join(lowest, "window").where("lowest < first_id").groupBy("key_a", "key_b").agg(F.collect_set("place").alias("places"))
+    parts = materialize(edges.join(lowest, "window").where("lowest < first_id")
+                        .groupBy("key_a", "key_b").agg(F.collect_set("place").alias("places")), "places")
     known = distinct.select("key_a", "key_b", "first_id").join(parts, ["key_a", "key_b"], "left")
 
     start = F.col("start")
@@ -134,4 +135,4 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
         .otherwise(F.flatten(F.transform("places", lambda p: F.array(start + p, start + p + 1))))
     found = paths.drop("windows").join(known, ["key_a", "key_b"]).where("of_id > first_id or places is not null") \
         .groupBy("of_id", "of_text").agg(F.flatten(F.collect_list(spans)).alias("spans"))
-    return cut_spans(documents, found, _cut, ("n_words", "n_removed"))
+    return cut_spans(documents, materialize(found, "spans"), _cut, ("n_words", "n_removed"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within it, queries leave no shuffle files behind once they have ended."""
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new table in the shared folder and read back.
 
@@ -37,12 +50,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    before = spark.conf.get(CLEAN_UP)
-    spark.conf.set(CLEAN_UP, "true")
-    try:
+    with short_lived_shuffles(spark):
         df.write.option("compression", "zstd").parquet(folder)
-    finally:
-        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(folder)
 
 
