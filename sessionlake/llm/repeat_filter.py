@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 
-from sessionlake.llm.storage import short_lived_shuffles
+from sessionlake.llm.storage import discard, materialize
 
 PARTS_LOG2 = 6
 
@@ -63,10 +63,10 @@ def seen_again(corpus: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterable
 
     parts = corpus.mapInArrow(deal, "part int, hashes binary").repartition("part").mapInArrow(fill, "part int, bits binary")
     whole = np.zeros((1 << PARTS_LOG2, (1 << part_log2) // 8), np.uint8)
-    with short_lived_shuffles(corpus.sparkSession):
-        filled = parts.collect()
-    for part, bits in filled:
+    filled = materialize(parts, "filter")
+    for part, bits in filled.collect():
         whole[part] = np.frombuffer(bits, np.uint8)
+    discard(filled)
     return corpus.sparkSession.sparkContext.broadcast(whole)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlake.llm.repeat_filter import seen_again, suspects
-from sessionlake.llm.storage import materialize
+from sessionlake.llm.storage import discard, materialize
 from sessionlake.llm.text_arrays import Texts, mix, slices, word_runs
 from sessionlake.llm.text_cuts import covered, cut_spans, document_keys
 
@@ -47,7 +47,10 @@ def _anchors(batch):
 
 
 def _paths(repeated):
-    """Paths of consecutive windows that may repeat, cut at places which the words themselves decide."""
+    """Paths of consecutive windows that may repeat, cut at places which the words themselves decide.
+
+    Windows that occur once are 0 in them.
+    """
     def paths(batches):
         for batch in batches:
             for texts in slices(batch["text"]):
@@ -62,9 +65,10 @@ def _paths(repeated):
                 place = (np.arange(len(hashes)) - np.repeat(starts, sizes)).astype(np.uint64)
                 keys = [np.add.reduceat(mix(hashes + (place + np.uint64(1)) * np.uint64(salt)), starts).view(np.int64)
                         for salt in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
-                chosen = np.flatnonzero(np.logical_or.reduceat(suspects(repeated.value, anchors), starts))
+                suspected = suspects(repeated.value, anchors)
+                chosen = np.flatnonzero(np.logical_or.reduceat(suspected, starts))
                 row = np.searchsorted(offsets, starts[chosen], side="right") - 1
-                data = hashes.tobytes()
+                data = np.where(suspected, hashes, 0).tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [*(batch[c].take(pa.array(row + texts.first_row)) for c in ("of_id", "of_text")),
                      pa.array((starts[chosen] - offsets[row]).astype(np.int32)), pa.array(sizes[chosen].astype(np.int32)),
@@ -74,6 +78,12 @@ def _paths(repeated):
     return paths
 
 
+def _stored(batch):
+    """The windows of paths that may repeat."""
+    hashes = np.frombuffer(b"".join(batch["windows"].to_pylist()), np.uint64)
+    return [hashes[hashes != 0]]
+
+
 def _edges(repeated):
     """The windows of distinct paths that may stand in several of them."""
     def edges(batches):
@@ -81,7 +91,7 @@ def _edges(repeated):
             hashes = np.frombuffer(b"".join(batch["windows"].to_pylist()), np.uint64)
             sizes = batch["size"].to_numpy()
             row, place = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            keep = suspects(repeated.value, hashes)
+            keep = suspects(repeated.value, hashes) & (hashes != 0)
             taken = batch.select(["key_a", "key_b", "first_id"]).take(pa.array(row[keep]))
             yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(place[keep].astype(np.int32)), pa.array(hashes[keep].view(np.int64))],
                                              ["key_a", "key_b", "first_id", "place", "window"])
@@ -118,21 +128,27 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(*[c.alias(n) for n, c in document_keys().items()], "text")
     repeated = seen_again(texts.select("text"), _anchors, FILTER_LOG2)
-    paths = materialize(texts.mapInArrow(
-        _paths(repeated), "of_id long, of_text long, start int, size int, key_a long, key_b long, windows binary"), "paths")
-    distinct = materialize(paths.groupBy("key_a", "key_b").agg(
+    whole = materialize(texts.mapInArrow(
+        _paths(repeated), "of_id long, of_text long, start int, size int, key_a long, key_b long, windows binary"), "whole-paths")
+    distinct = materialize(whole.groupBy("key_a", "key_b").agg(
         F.min("of_id").alias("first_id"), F.first("size").alias("size"), F.first("windows").alias("windows")), "distinct-paths")
+    paths = materialize(whole.drop("windows"), "paths")
+    discard(whole)
 
-    branching = seen_again(distinct.select("windows"), lambda b: [np.frombuffer(b"".join(b["windows"].to_pylist()), np.uint64)], FILTER_LOG2)
+    branching = seen_again(distinct.select("windows"), _stored, FILTER_LOG2)
     edges = materialize(distinct.mapInArrow(_edges(branching), "key_a long, key_b long, first_id long, place int, window long"), "edges")
     lowest = edges.groupBy("window").agg(F.min("first_id").alias("lowest"), F.max("first_id").alias("highest")).where("lowest < highest")
     parts = materialize(edges.join(lowest, "window").where("lowest < first_id")
                         .groupBy("key_a", "key_b").agg(F.collect_set("place").alias("places")), "places")
+    discard(edges)
     known = distinct.select("key_a", "key_b", "first_id").join(parts, ["key_a", "key_b"], "left")
 
     start = F.col("start")
     spans = F.when(F.col("of_id") > F.col("first_id"), F.array(start, start + F.col("size"))) \
         .otherwise(F.flatten(F.transform("places", lambda p: F.array(start + p, start + p + 1))))
-    found = paths.drop("windows").join(known, ["key_a", "key_b"]).where("of_id > first_id or places is not null") \
+    found = paths.join(known, ["key_a", "key_b"]).where("of_id > first_id or places is not null") \
         .groupBy("of_id", "of_text").agg(F.flatten(F.collect_list(spans)).alias("spans"))
-    return cut_spans(documents, materialize(found, "spans"), _cut, ("n_words", "n_removed"))
+    spans = materialize(found, "spans")
+    for table in (paths, distinct, parts):
+        discard(table)
+    return cut_spans(documents, spans, _cut, ("n_words", "n_removed"))

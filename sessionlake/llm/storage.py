@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 #: Whether Spark removes the shuffle files of a query once it has ended.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: The folder of every table that :func:`materialize` has made.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -52,7 +56,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     folder = f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     with short_lived_shuffles(spark):
         df.write.option("compression", "zstd").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that :func:`materialize` made, once all that was read from it is written elsewhere."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def with_results(joined: DataFrame, columns: list[str], results: dict) -> DataFrame:
