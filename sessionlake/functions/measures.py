@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from sessionlake.functions.parsing import utc_date
 
-# Relative standard deviation asked of the approximate distinct counts. The
-# HyperLogLog++ sketch this selects (2^14 registers) keeps the error far inside
-# 5% for every group.
-APPROX_DISTINCT_RSD = 0.01
+# Base-2 logarithm of the registers in a sketch of distinct values. Small groups are
+# counted exactly; for large ones the relative standard deviation is below 1%.
+SKETCH_REGISTERS_LOG2 = 14
 
 
 def distinct_count(column: str) -> Column:
@@ -23,9 +22,9 @@ def distinct_count(column: str) -> Column:
     return F.count_distinct(F.col(column))
 
 
-def approx_distinct_count(column: str, rsd: float = APPROX_DISTINCT_RSD) -> Column:
-    """HyperLogLog++ estimate of the number of distinct non-NULL values."""
-    return F.approx_count_distinct(F.col(column), rsd)
+def approx_distinct_count(column: str, registers_log2: int = SKETCH_REGISTERS_LOG2) -> Column:
+    """HyperLogLog estimate of the number of distinct non-NULL values."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), registers_log2)), F.lit(0))
 
 
 def sessions_with_visit_id() -> Column:

@@ -7,6 +7,8 @@ the same result whatever the caller's ANSI mode or session time zone is.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,15 +39,18 @@ def _as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _object_text(text: Column) -> Column:
-    """Text the JSON reader may parse: it must end with the object's closing brace.
+def _one_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of text that is exactly one JSON object; a struct of NULLs for other text, NULL for NULL.
 
-    The reader stops after the first complete value, so an object followed by
-    other text would otherwise be read; such text, like any other that is not
-    one JSON object, is replaced by text the reader rejects, which gives a
-    struct of NULLs. NULL stays NULL.
+    The JSON reader stops after the first complete value. Read as the only element of
+    an array, an object followed by other text is an error or a longer array instead.
     """
-    return F.when(text.rlike(r"\}\s*$"), text).when(text.isNotNull(), F.lit("not json"))
+    closed = F.when(text.rlike(r"\}\s*\z"), F.concat(F.lit("["), text, F.lit("]")))
+    parsed = F.from_json(closed, T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    # Going through a lambda keeps one parse per text although its result is used twice.
+    only = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    nothing = F.struct(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema.fields])
+    return F.when(text.isNotNull(), F.coalesce(only, nothing))
 
 
 def parse_device(text: Column | str) -> Column:
@@ -54,7 +59,7 @@ def parse_device(text: Column | str) -> Column:
     Keys match case-sensitively and JSON escapes are decoded. Text that is not
     one JSON object gives a struct of NULLs; NULL text gives NULL.
     """
-    return F.from_json(_object_text(_as_column(text)), DEVICE_SCHEMA)
+    return _one_object(_as_column(text), DEVICE_SCHEMA)
 
 
 def parse_totals(text: Column | str) -> Column:
@@ -64,7 +69,7 @@ def parse_totals(text: Column | str) -> Column:
     exponent or outside the 32-bit range; other fields of the row are kept.
     Text that is not one JSON object gives a struct of NULLs.
     """
-    return F.from_json(_object_text(_as_column(text)), TOTALS_SCHEMA)
+    return _one_object(_as_column(text), TOTALS_SCHEMA)
 
 
 def parse_totals_lenient(text: Column | str) -> Column:
@@ -74,11 +79,11 @@ def parse_totals_lenient(text: Column | str) -> Column:
     digits only (``"4"``) is accepted. Fractions, exponents, other text and
     values beyond 64 bits give NULL.
     """
-    raw = F.from_json(_object_text(_as_column(text)), _TOTALS_TEXT_SCHEMA)
+    raw = _one_object(_as_column(text), _TOTALS_TEXT_SCHEMA)
     fields = []
     for name in TOTALS_FIELDS:
         value = raw.getField(name)
-        fields.append(F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("long")).alias(name))
+        fields.append(F.when(value.rlike(r"^-?[0-9]+\z"), value.try_cast("long")).alias(name))
     return F.when(raw.isNotNull(), F.struct(*fields))
 
 
@@ -106,15 +111,15 @@ def parse_visit_time(text: Column | str) -> Column:
     month = F.substring(text, 5, 2).try_cast("int")
     day = F.substring(text, 7, 2).try_cast("int")
     midnight = F.try_make_timestamp_ltz(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    return F.when(text.rlike(r"^[0-9]{8}$"), midnight)
+    return F.when(text.rlike(r"^[0-9]{8}\z"), midnight)
 
 
 def parse_visit_time_epoch(text: Column | str) -> Column:
     """Like :func:`parse_visit_time`, also accepting 9 to 11 digits of epoch seconds."""
     text = _as_column(text)
     epoch = F.timestamp_seconds(text.try_cast("long"))
-    return F.when(text.rlike(r"^[0-9]{8}$"), parse_visit_time(text)).when(
-        text.rlike(r"^[0-9]{9,11}$"), epoch
+    return F.when(text.rlike(r"^[0-9]{8}\z"), parse_visit_time(text)).when(
+        text.rlike(r"^[0-9]{9,11}\z"), epoch
     )
 
 
@@ -133,4 +138,17 @@ def utc_midnight_of_epoch(seconds: Column | str) -> Column:
 
 def utc_text(ts: Column | str, pattern: str) -> Column:
     """Format a timestamp as it reads in UTC, whatever the session time zone is."""
-    return F.date_format(F.to_utc_timestamp(_as_column(ts), F.current_timezone()), pattern)
+    ts = _as_column(ts)
+    # A clock time that the session's zone skips cannot be formatted there, so the day and the
+    # time of day (on a day without a change of clocks) are formatted apart and put together.
+    text = F.lit("")
+    for part in re.findall(r"[yMd][yMd/-]*|'[^']*'|[^yMd']+", pattern):
+        if part[0] in "yMd":
+            text = F.concat(text, F.date_format(utc_date(ts), part))
+        elif part[0] == "'":
+            text = F.concat(text, F.lit(part[1:-1]))
+        else:
+            micros = F.pmod(F.unix_micros(ts), F.lit(_SECONDS_PER_DAY * 1_000_000))
+            clock = F.to_utc_timestamp(F.timestamp_micros(micros), F.current_timezone())
+            text = F.concat(text, F.date_format(clock, part))
+    return text

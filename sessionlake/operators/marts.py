@@ -189,7 +189,7 @@ def restated_sessions(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("source_file").startswith("sessions_restated_")).alias("restated"),
         F.min(F.struct(*order)).alias("first"),
         F.max(F.struct(*order)).alias("latest"),
-    ).where(F.col("restated") > 0)
+    ).where((F.col("restated") > 0) & (F.col("landings") > 1))
     changes = [
         (F.col(f"latest.totals_parsed.{field}") - F.col(f"first.totals_parsed.{field}")).alias(f"{field}_change")
         for field in ("hits", "pageviews", "transactions", "transactionRevenue")

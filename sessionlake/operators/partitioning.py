@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+#: Session setting with the number of partitions that reports deal raw rows into before parsing them.
+INPUT_PARTITIONS = "sessionlake.input.partitions"
 
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a narrow input over the cluster before CPU-heavy per-row work.
 
-    A scan yields one task per file split, so a table stored as a few large
-    row groups would parse its JSON on a few cores while the rest stay idle.
-    When ``df`` has fewer partitions than ``min_partitions`` (by default the
-    cluster's default parallelism) its rows are dealt round-robin into that
-    many partitions; only the columns used later are moved. Round-robin
-    ignores the values, so no visitor, key or group of identical rows can make
-    one partition larger than the others, and Spark keeps the deal repeatable
-    when a task is retried. An input that is already split finely enough, as
-    any large table is, is returned unchanged and costs no shuffle.
+def spread_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows round-robin into ``partitions`` before CPU-heavy per-row work; by default leave them.
+
+    A scan yields one task per row group at most, so a table stored as a few large row groups parses its
+    JSON on a few cores. Such tables gain from a count near the cluster's cores; all others are better
+    read as they are, as the deal moves every row. Values do not matter, so no key makes one partition
+    larger than the others.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df if partitions is None else df.repartition(partitions)
+
+
+def input_partitions(spark: SparkSession) -> int | None:
+    """The count set in ``sessionlake.input.partitions``, if any."""
+    count = spark.conf.get(INPUT_PARTITIONS, None)
+    return int(count) if count else None

@@ -45,7 +45,8 @@ class CurrentSessionsTable:
 
     def quarantine(self) -> DataFrame:
         """Every quarantined row, with the name of the batch it came in."""
-        return self.spark.read.parquet(f"{self.path}/quarantine")
+        schema = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())])
+        return self.spark.read.schema(schema).parquet(f"{self.path}/quarantine")
 
     def merge(self, batch: DataFrame, batch_name: str) -> int:
         """Merge one landed batch and return the new version number."""

@@ -27,9 +27,9 @@ from pyspark.sql import types as T
 from sessionlake.functions.measures import first_seen, sessions_with_visit_id, total_of
 from sessionlake.functions.parsing import utc_date
 from sessionlake.operators.marts import merge_visitor_summaries, visitor_summary
-from sessionlake.operators.partitioning import spread_rows
+from sessionlake.operators.partitioning import input_partitions, spread_rows
 from sessionlake.operators.sessions import validate_sessions
-from sessionlake.sources.landing import LANDING_DATE, landing_days, rows_landed_on
+from sessionlake.sources.landing import LANDING_DATE, has_ended, landing_days, rows_landed_on
 from sessionlake.sources.storage import Ledger
 
 SUMMARY_SCHEMA = T.StructType([
@@ -40,6 +40,8 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("total_revenue", T.LongType()),
 ])
 
+DELTA_SCHEMA = T.StructType([*SUMMARY_SCHEMA.fields, T.StructField(LANDING_DATE, T.DateType())])
+
 
 class IncrementalVisitorSummary:
     """A visitor summary kept current by merging one landing day at a time."""
@@ -72,26 +74,26 @@ class IncrementalVisitorSummary:
         self._merged = sorted(self._merged + [day])
 
     def merge_day(self, raw: DataFrame, day: dt.date) -> bool:
-        """Merge the CLEAN sessions landed on ``day``; False when that day was merged already."""
-        if day in self._merged:
+        """Merge the CLEAN sessions landed on ``day``; False when that day was merged already or has not ended."""
+        if day in self._merged or not has_ended(day):
             return False
         rows = rows_landed_on(raw, day, day_column=self.day_column)
         self._merge(day, visitor_summary(validate_sessions(rows)))
         return True
 
     def catch_up(self, raw: DataFrame) -> DataFrame:
-        """Merge every landing day of ``raw`` after the last merged one, oldest first."""
-        pending = [day for day in landing_days(raw) if day not in self._merged]
+        """Merge every ended landing day of ``raw`` that is not merged yet, oldest first."""
+        pending = [day for day in landing_days(raw) if day not in self._merged and has_ended(day)]
         if pending:
             deltas_path = f"{self.state_path}/deltas"
             if self.day_column is not None:
                 raw = raw.where(F.col(self.day_column).isin(pending)).drop(self.day_column)
-            graded = validate_sessions(spread_rows(raw)).withColumn(LANDING_DATE, utc_date(F.col("landed_at")))
+            graded = validate_sessions(spread_rows(raw, input_partitions(self.spark))).withColumn(LANDING_DATE, utc_date(F.col("landed_at")))
             backlog = graded.where(F.col(LANDING_DATE).isin(pending))
             deltas = daily_visitor_deltas(backlog)
             (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(LANDING_DATE).parquet(deltas_path))
-            stored = self.spark.read.parquet(deltas_path)
+            stored = self.spark.read.schema(DELTA_SCHEMA).parquet(deltas_path)
             for day in pending:
                 self._merge(day, stored.where(F.col(LANDING_DATE) == F.lit(day)))
         return self.current()

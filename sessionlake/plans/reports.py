@@ -32,7 +32,7 @@ from sessionlake.functions.parsing import (
     parse_visit_time_epoch,
 )
 from sessionlake.operators import marts
-from sessionlake.operators.partitioning import spread_rows
+from sessionlake.operators.partitioning import input_partitions, spread_rows
 from sessionlake.operators.quality import keep_grade, rule_outcomes
 from sessionlake.operators.sessions import (
     conform_export_v2,
@@ -49,6 +49,11 @@ log = logging.getLogger("sessionlake.reports")
 _GRADE_INPUT_COLUMNS = ("fullVisitorId", "visitId", "visitNumber", "visitStartTime", "totals")
 
 
+def _raw_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw rows, dealt into as many partitions as the session asks for."""
+    return spread_rows(tables.raw_sessions(spark, tables_dir), input_partitions(spark))
+
+
 def _distinct(df: DataFrame, column: str, keep_null: bool = True) -> DataFrame:
     values = df.select(column)
     if not keep_null:
@@ -134,7 +139,7 @@ def bounces_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validated_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw session with parsed fields, six flags and its grade."""
-    return validate_sessions(spread_rows(tables.raw_sessions(spark, tables_dir)))
+    return validate_sessions(_raw_sessions(spark, tables_dir))
 
 
 def graded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +149,7 @@ def graded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strictly_graded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw session's key columns with a grade in which an unknown flag fails."""
-    graded = validate_sessions(spread_rows(tables.raw_sessions(spark, tables_dir)), null_fails=True)
+    graded = validate_sessions(_raw_sessions(spark, tables_dir), null_fails=True)
     return graded.select(*_GRADE_INPUT_COLUMNS, "row_quality")
 
 
@@ -261,12 +266,12 @@ def landing_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and exact copies per landed source file."""
-    return marts.exact_copy_report(spread_rows(tables.raw_sessions(spark, tables_dir)))
+    return marts.exact_copy_report(_raw_sessions(spark, tables_dir))
 
 
 def restated_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions landed again in a restated file, with the change in their totals."""
-    raw = spread_rows(tables.raw_sessions(spark, tables_dir))
+    raw = _raw_sessions(spark, tables_dir)
     return marts.restated_sessions(raw.withColumn("totals_parsed", parse_totals_lenient(F.col("totals"))))
 
 
@@ -284,7 +289,7 @@ def conformed_export_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (visitor, visit id): its latest landed record; rows missing a key are left out."""
-    return latest_by_key(spread_rows(tables.raw_sessions(spark, tables_dir)))
+    return latest_by_key(_raw_sessions(spark, tables_dir))
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

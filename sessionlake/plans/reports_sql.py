@@ -450,5 +450,5 @@ SELECT l.fullVisitorId, l.visitId, l.landings, f.landed_at AS first_landed_at, l
        l.transactions - f.transactions AS transactions_change,
        l.transactionRevenue - f.transactionRevenue AS transactionRevenue_change
 FROM ranked l JOIN ranked f ON l.fullVisitorId = f.fullVisitorId AND l.visitId = f.visitId
-WHERE l.latest_rank = 1 AND f.first_rank = 1 AND l.restated > 0
+WHERE l.latest_rank = 1 AND f.first_rank = 1 AND l.restated > 0 AND l.landings > 1
 """

@@ -37,7 +37,7 @@ from sessionlake.operators import marts
 from sessionlake.operators.partitioning import spread_rows
 from sessionlake.operators.sessions import require_session_columns, session_facts, validate_sessions
 from sessionlake.sources.io import audited, log_audit, read_table, write_table
-from sessionlake.sources.storage import Ledger
+from sessionlake.sources.storage import Ledger, remove_own_folder
 
 log = logging.getLogger("sessionlake.stages")
 
@@ -92,21 +92,31 @@ class Layout:
 
 
 def bronze_stage(spark: SparkSession, landing_path: str, bronze_path: str) -> int:
-    """Land the raw CSV folder as the bronze Parquet table, values unchanged; returns rows landed."""
+    """Land the raw CSV folder as the bronze Parquet table, values unchanged; returns rows landed.
+
+    The files are first converted in a folder beside bronze, so one that cannot be read, or whose
+    header differs from the others', leaves the old bronze as it was.
+    """
     raw, observation = audited(read_table(spark, landing_path, "csv"), "raw")
-    write_table(raw, bronze_path, "parquet", "overwrite")
+    incoming = f"{bronze_path.rstrip('/')}-incoming-{uuid.uuid4().hex}"
+    try:
+        write_table(raw, incoming, "parquet", "error")
+        write_table(read_table(spark, incoming, "parquet", schema=raw.schema), bronze_path, "parquet", "overwrite")
+    finally:
+        remove_own_folder(spark, incoming)
     return log_audit(f"raw sessions from {landing_path}", raw, observation)
 
 
-def silver_stage(spark: SparkSession, bronze_path: str, silver_path: str) -> int:
+def silver_stage(spark: SparkSession, bronze_path: str, silver_path: str, partitions: int | None = None) -> int:
     """Grade every bronze row and replace silver, partitioned by grade; returns rows graded.
 
-    An input without the six session columns as text is refused before grading.
+    An input without the six session columns as text is refused before grading. ``partitions`` deals
+    the rows out first, for a bronze table of a few large row groups.
     """
     bronze = require_session_columns(read_table(spark, bronze_path, "parquet"), bronze_path)
-    silver, observation = audited(validate_sessions(spread_rows(bronze)), "silver")
+    silver, observation = audited(validate_sessions(spread_rows(bronze, partitions)), "silver")
     write_table(silver, silver_path, "parquet", "overwrite", partition_by="row_quality")
-    return log_audit(f"bronze sessions from {bronze_path}", silver, observation)
+    return log_audit(f"graded sessions in {silver_path}", silver, observation)
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -170,11 +180,14 @@ class StageRunner:
         return run_id
 
     def unfinished(self, run_id: str) -> list[str]:
-        """Stages of ``run_id`` not recorded as finished, from the first such stage on."""
-        done = self.ledger.keys("stage", run_id)
+        """Stages of ``run_id`` that did not finish after the stage before them, from the first such stage on."""
+        finished = {entry.key: entry.recorded_at for entry in self.ledger.entries("stage") if entry.run_id == run_id}
+        before = None
         for position, stage in enumerate(STAGES):
-            if stage not in done:
+            at = finished.get(stage)
+            if at is None or (before is not None and at < before):
                 return list(STAGES[position:])
+            before = at
         return []
 
     def resume(self) -> str:

@@ -32,6 +32,8 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "multiLine": "false",
     "inferSchema": "false",
+    # Files whose header differs from the table's columns are an error, not read by position.
+    "enforceSchema": "false",
 }
 CSV_WRITE_OPTIONS = {
     "header": "true",

@@ -32,6 +32,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself, on whatever storage it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType(), False),
     T.StructField("key", T.StringType(), False),

@@ -44,7 +44,7 @@ def main() -> None:
     spark.sparkContext.setLogLevel("OFF")
     raw = spark.read.parquet(f"{tables_dir}/raw_sessions.parquet")
     clean_run = marts.daily_kpis(validate_sessions(spread_rows(raw))).collect()
-    spread = spread_rows(raw.where(fail_in_scan(F.col("visitId"))), min_partitions=6)
+    spread = spread_rows(raw.where(fail_in_scan(F.col("visitId"))), partitions=6)
     faulty = spread.where(fail_after_shuffle(F.col("fullVisitorId")))
     faulty_run = marts.daily_kpis(validate_sessions(faulty)).collect()
     print(len(os.listdir(MARKERS)))

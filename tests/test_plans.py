@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sessionlake.operators import marts
-from sessionlake.operators.partitioning import spread_rows
+from sessionlake.operators.partitioning import INPUT_PARTITIONS, spread_rows
 from sessionlake.plans import reports
 from sessionlake.plans.stages import read_silver
 
@@ -68,14 +68,20 @@ def test_no_cross_joins(spark, small_dir):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_single_split_inputs_are_dealt_round_robin_and_parsed_after_the_deal(spark, small_dir):
-    plan = _plan(reports.raw_daily_kpis(spark, small_dir))
-    assert "RoundRobinPartitioning" in plan
+def test_raw_rows_are_dealt_out_only_where_the_session_asks_for_it(spark, small_dir):
+    assert "RoundRobinPartitioning" not in _plan(reports.raw_daily_kpis(spark, small_dir))
+    spark.conf.set(INPUT_PARTITIONS, "6")
+    try:
+        plan = _plan(reports.raw_daily_kpis(spark, small_dir))
+    finally:
+        spark.conf.unset(INPUT_PARTITIONS)
     # The plan prints top-down: the parse generator and the grade filter sit above the deal.
-    assert plan.index("Generate inline") < plan.index("RoundRobinPartitioning")
+    assert plan.index("Generate inline") < plan.index("RoundRobinPartitioning(6)")
+    assert plan.count("from_json") == 1
 
 
-def test_inputs_with_enough_splits_are_not_shuffled_again(spark):
-    wide = spark.range(0, 1000, numPartitions=16)
-    assert spread_rows(wide, min_partitions=8) is wide
-    assert spread_rows(wide.coalesce(1), min_partitions=8).rdd.getNumPartitions() == 8
+def test_spreading_does_not_look_at_the_input(spark):
+    for partitions in (1, 16):
+        df = spark.range(0, 1000, numPartitions=partitions)
+        assert spread_rows(df) is df
+        assert spread_rows(df, 8).rdd.getNumPartitions() == 8

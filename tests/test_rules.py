@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlake.functions.checks import SESSION_FLAGS
-from sessionlake.functions.parsing import parse_totals_lenient, parse_visit_time_epoch, read_integer_text
+from sessionlake.functions.measures import approx_distinct_count
+from sessionlake.functions.parsing import (
+    parse_device,
+    parse_totals,
+    parse_totals_lenient,
+    parse_visit_time,
+    parse_visit_time_epoch,
+    read_integer_text,
+    utc_text,
+)
 from sessionlake.operators.sessions import (
     RAW_COLUMNS,
     SessionSchemaError,
@@ -208,3 +217,31 @@ def test_raw_columns_constant_matches_the_raw_table(spark, small_dir):
 def test_flag_order(spark):
     validated = validate_sessions(spark.createDataFrame([CLEAN_ROW], SESSION_SCHEMA))
     assert [c for c in validated.columns if c.startswith("is_valid_")] == list(SESSION_FLAGS)
+
+
+@pytest.mark.parametrize("text", ['{"hits":4}}', '{"hits":4}{"a":1}', '{"hits":4},{"hits":5}', "{'hits':4}", '[{"hits":4}]', '{"hits":4} x', ""])
+@pytest.mark.parametrize("parse", [parse_totals, parse_totals_lenient, parse_device])
+def test_text_beside_one_json_object_gives_a_struct_of_nulls(spark, text, parse):
+    row = spark.createDataFrame([(text,)], "t string").select(parse("t").alias("p")).first()
+    assert row.p is not None and set(row.p) == {None}
+
+
+def test_times_with_a_line_break_are_refused(spark):
+    df = spark.createDataFrame([("20240301\n",), ("1709266097\n",)], "t string")
+    assert df.select(parse_visit_time("t"), parse_visit_time_epoch("t")).distinct().collect() == [(None, None)]
+
+
+def test_utc_text_of_a_time_that_the_session_zone_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ts = F.timestamp_seconds(F.lit(1710037800))
+        assert spark.range(1).select(utc_text(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")).first()[0] == "2024-03-10T02:30:00.000000Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_estimates_of_small_groups_stay_within_five_percent(spark):
+    groups = spark.range(30_000).select((F.col("id") / 10).cast("int").alias("g"), F.sha2(F.col("id").cast("string"), 256).alias("user"))
+    counts = groups.groupBy("g").agg(approx_distinct_count("user").alias("n"))
+    assert counts.where("n != 10").count() == 0

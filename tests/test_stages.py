@@ -16,10 +16,11 @@ from sessionlake.plans.stages import (
     GOLD_TABLES,
     SILVER_READ_SCHEMA,
     StageRunner,
+    bronze_stage,
     gold_stage,
     silver_stage,
 )
-from sessionlake.sources.io import write_table
+from sessionlake.sources.io import TableWriteError, write_table
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -87,6 +88,36 @@ def test_restart_after_a_stop_during_gold_repairs_every_table(spark, scratch, ra
     assert _tables(spark, runner) == _tables(spark, uninterrupted)
 
 
+def test_resume_rebuilds_what_a_newer_bronze_made_stale(spark, scratch, raw):
+    landing = f"{scratch}/landing"
+    _land_csv(raw.where(F.col("source_file") < "sessions_20240401"), landing)
+    runner = StageRunner(spark, landing, f"{scratch}/lake")
+    run_id = runner.run()
+    newer = f"{scratch}/newer"
+    _land_csv(raw, newer)
+    runner = StageRunner(spark, newer, f"{scratch}/lake")
+    runner.run_stage("bronze", runner.current_run())
+    assert runner.unfinished(run_id) == ["silver", "gold"]
+    runner.resume()
+    whole = StageRunner(spark, newer, f"{scratch}/whole")
+    whole.run()
+    assert _tables(spark, runner) == _tables(spark, whole)
+
+
+@pytest.mark.parametrize("header", ["b,a", "a,b,extra"])
+def test_files_with_another_header_are_refused_and_bronze_stays(spark, scratch, header):
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/1.csv", "w") as file:
+        file.write("a,b\n" + "1,2\n" * 50)
+    bronze_stage(spark, f"{scratch}/landing", f"{scratch}/bronze")
+    with open(f"{scratch}/landing/2.csv", "w") as file:
+        file.write(header + "\n3,4,5\n")
+    with pytest.raises(TableWriteError):
+        bronze_stage(spark, f"{scratch}/landing", f"{scratch}/bronze")
+    assert spark.read.parquet(f"{scratch}/bronze").count() == 50
+    assert sorted(os.listdir(scratch)) == ["bronze", "landing"]
+
+
 def test_silver_refuses_inputs_without_text_session_columns(spark, scratch, small_dir):
     with pytest.raises(SessionSchemaError):
         silver_stage(spark, f"{small_dir}/sessions_export_v2.parquet", f"{scratch}/silver")

@@ -14,6 +14,8 @@ from sessionlake.operators.sessions import RAW_COLUMNS, validate_sessions
 from sessionlake.operators.upsert import latest_by_key, merge_latest, without_key
 from sessionlake.plans.current_sessions import CurrentSessionsTable
 from sessionlake.plans.incremental import IncrementalVisitorSummary
+from sessionlake.plans import incremental
+from sessionlake.sources import landing
 from sessionlake.sources.landing import DailyBronzeLoader, landing_days, rows_landed_on
 from sessionlake.sources.snapshots import SnapshotNotFound, SnapshotTable
 from sessionlake.sources.storage import Ledger
@@ -54,17 +56,36 @@ def test_daily_loads_happen_once_and_resume_after_a_stop(spark, scratch, raw):
     assert _multiset(second.table(list(RAW_COLUMNS))) == _multiset(raw)
 
 
+def test_rows_that_land_later_on_the_same_day_are_not_missed(spark, scratch, raw, monkeypatch):
+    day = landing_days(raw)[2]
+    landed = rows_landed_on(raw, day)
+    morning = landed.where(F.hour("landed_at") < 6)
+    loader, summary = DailyBronzeLoader(spark, f"{scratch}/bronze"), IncrementalVisitorSummary(spark, f"{scratch}/summary")
+    for module in (landing, incremental):
+        monkeypatch.setattr(module, "has_ended", lambda each: each < day)
+    assert loader.load_day(morning, day) is None and loader.pending_days(morning) == []
+    assert summary.catch_up(morning).count() == 0 and summary.merge_day(morning, day) is False
+    monkeypatch.undo()
+    assert loader.load_day(landed, day) == landed.count()
+    assert _multiset(summary.catch_up(landed)) == _multiset(visitor_summary(validate_sessions(landed)))
+
+
+def test_a_first_day_without_clean_rows_gives_an_empty_summary(spark, scratch, raw):
+    nothing_clean = rows_landed_on(raw, landing_days(raw)[0]).withColumn("fullVisitorId", F.lit("1"))
+    assert IncrementalVisitorSummary(spark, f"{scratch}/summary").catch_up(nothing_clean).count() == 0
+
+
 def test_daily_loads_from_a_landing_stored_by_day_read_only_that_day(spark, scratch, raw):
     landing_path = f"{scratch}/landing"
     raw.withColumn("landing_day", utc_date(F.col("landed_at"))).write.partitionBy("landing_day").parquet(landing_path)
-    landing = spark.read.parquet(landing_path)
+    stored = spark.read.parquet(landing_path)
     day = landing_days(raw)[3]
-    plan = rows_landed_on(landing, day, day_column="landing_day")._jdf.queryExecution().executedPlan().toString()
+    plan = rows_landed_on(stored, day, day_column="landing_day")._jdf.queryExecution().executedPlan().toString()
     assert f"PartitionFilters: [isnotnull(landing_day" in plan and str(day) in plan
     loader = DailyBronzeLoader(spark, f"{scratch}/bronze", day_column="landing_day")
-    first_days = landing_days(landing)[:5]
+    first_days = landing_days(stored)[:5]
     for each in first_days:
-        loader.load_day(landing, each)
+        loader.load_day(stored, each)
     expected = raw.where(utc_date(F.col("landed_at")).isin(first_days))
     assert _multiset(loader.table(list(RAW_COLUMNS))) == _multiset(expected)
 
