@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from sessionlake.llm import near_vectors as nv
 
@@ -51,3 +52,20 @@ def test_repeated_rows_and_empty_table(spark):
     out = nv.near_vectors(spark.createDataFrame([(5, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (None, [1.0, 0.0], 1)], COLUMNS))
     assert sorted(map(tuple, out.collect()), key=str) == [(5, 1, 5, True), (5, 1, 5, True), (None, 0, None, True)]
     assert found(spark.createDataFrame([], COLUMNS)) == []
+
+
+def test_lone_pairs_of_a_large_label_whose_vectors_are_alike(spark):
+    rng, n, size = np.random.default_rng(8), 6000, 64
+    common = np.full(size, size ** -0.5)
+
+    def across(v, *others):
+        for other in others:
+            v = v - (v * other).sum(1, keepdims=True) * other
+        return v / np.linalg.norm(v, axis=1, keepdims=True)
+
+    own = across(rng.normal(size=(n, size)), common)
+    first = 0.6 ** 0.5 * common + 0.4 ** 0.5 * own
+    second = 0.935 * first + (1 - 0.935 ** 2) ** 0.5 * across(rng.normal(size=(n, size)), common, own)
+    table = pa.table({"vec_id": np.arange(2 * n), "embedding": [*np.concatenate([first, second]).astype(np.float32)], "label": np.ones(2 * n, np.int32)})
+    groups = {i: component for i, _, component, _ in found(spark.createDataFrame(table))}
+    assert np.mean([groups[i] == groups[i + n] for i in range(n)]) > 0.998
