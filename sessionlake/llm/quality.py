@@ -40,7 +40,7 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _contexts(batches):
     """Sum of the index vectors of all neighbours of each token, two to either side, over a task's texts."""
-    total = np.zeros((ROWS, DIMENSIONS), np.float32)
+    total = np.zeros((ROWS, DIMENSIONS), np.float64)
     for batch in batches:
         for texts in slices(batch["text"]):
             own, bounds = tokens(texts)
@@ -50,7 +50,19 @@ def _contexts(batches):
                 left, right = own[:-step][same], own[step:][same]
                 for d in range(DIMENSIONS):
                     total[:, d] += np.bincount(left, _INDEX_VECTORS[right, d], ROWS) + np.bincount(right, _INDEX_VECTORS[left, d], ROWS)
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+    seen = np.flatnonzero(total.any(1))
+    yield pa.RecordBatch.from_arrays([pa.array(column) for column in (seen, *total[seen].astype(np.int64).T.copy())],
+                                     ["token", *(f"d{d}" for d in range(DIMENSIONS))])
+
+
+def word_vectors(documents: DataFrame) -> np.ndarray:
+    """A vector for each token from its neighbours in all the documents. The executors add up what their tasks found."""
+    names = [f"d{d}" for d in range(DIMENSIONS)]
+    found = documents.select("text").mapInArrow(_contexts, ", ".join(f"{name} long" for name in ["token", *names]))
+    rows = materialize(found.groupBy("token").agg(*[F.sum(name).alias(name) for name in names]), "contexts").toArrow()
+    sums = np.zeros((ROWS, DIMENSIONS))
+    sums[rows["token"].to_numpy()] = np.stack([rows[name].to_numpy() for name in names], 1)
+    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
 
 
 def pooled(texts: Texts, vectors: np.ndarray) -> np.ndarray:
@@ -104,6 +116,7 @@ def _train(model: QualityModel, x: np.ndarray, y: np.ndarray, rng: np.random.Gen
 def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed: int = 5) -> QualityModel:
     """A model of ``labels`` (``doc_id``, ``quality`` 0 or 1), fitted on at most ``sample`` labelled documents.
 
+    The word vectors come from all documents, labelled or not; only the network is fitted on the sample.
     Labels that are NULL or contradict each other count as missing. The sample depends on the ids alone. A
     fifth of it sets the temperature. Without labels of both kinds every score is 0.5.
     """
@@ -111,11 +124,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, s
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("other")).where("quality = other") \
         .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample).select(F.col("doc_id").alias("known_id"), "quality")
     chosen = materialize(documents.select("doc_id", "text").join(known, F.col("doc_id") == F.col("known_id")).select("doc_id", "quality", "text"), "labelled")
-    sums = np.zeros((ROWS, DIMENSIONS), np.float32)
-    for part in chosen.select("text").coalesce(12).mapInArrow(_contexts, "total binary").toLocalIterator():
-        sums += np.frombuffer(part["total"], np.float32).reshape(sums.shape)
-    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-    vectors = sums / np.maximum(lengths, 1)
+    vectors = word_vectors(documents)
 
     def features(batches):
         for batch in batches:

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from sessionlake.llm import quality
 from sessionlake.llm.quality import fit_quality, score_quality
+from sessionlake.llm.text_arrays import slices
 
 
 def made_up(n):
@@ -42,3 +46,11 @@ def test_without_labels_or_documents(spark, documents):
     df = documents([(1, "a b"), (2, None)])
     assert {r["score"] for r in score_quality(df, fit_quality(df, labels)).collect()} == {0.5}
     assert score_quality(documents([]), fit_quality(documents([]), labels)).count() == 0
+
+
+def test_words_of_unlabelled_documents_count(spark, documents):
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    df = documents([(1, "re mi"), (2, "fa sol")] + [(i, "solitary zebra walks") for i in range(3, 12)]).repartition(7)
+    own, _ = quality.tokens(next(slices(pa.array(["zebra"]))))
+    assert np.linalg.norm(fit_quality(df, labels).vectors[own[0]]) > 0.99
+    assert np.array_equal(quality.word_vectors(df), quality.word_vectors(df.coalesce(1)))
