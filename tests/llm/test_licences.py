@@ -21,3 +21,11 @@ def test_own_list_and_empty_table(spark, documents):
     known = spark.createDataFrame([("house", "For the organisation only."), ("nothing", "--"), ("null", None)], "licence string, text string")
     assert list(map(tuple, licence_texts(documents([(1, "for the organization, only"), (2, "-")]), known).collect())) == [(1, "house", 0)]
     assert licence_texts(documents([])).count() == 0
+
+
+def test_whole_texts_of_other_licences(documents):
+    numbered = "BSD 3-Clause License\n\nCopyright (c) 2021, A. N. Author\nAll rights reserved.\n\n" + TEXTS["BSD-3-Clause"]
+    starred = numbered.replace("1. ", "* ").replace("2. ", "* ").replace("3. Neither", "* Neither").replace("BSD 3-Clause License", "")
+    rows = [(1, numbered), (2, starred), (3, TEXTS["Unlicense"]), (4, "Copyright 2020 Me\n" + TEXTS["BSD-2-Clause"].replace("\n", " ")), (5, numbered[:-90])]
+    assert sorted(map(tuple, licence_texts(documents(rows)).where("line = 0").collect())) == [
+        (1, "BSD-3-Clause", 0), (2, "BSD-3-Clause", 0), (3, "Unlicense", 0), (4, "BSD-2-Clause", 0)]
