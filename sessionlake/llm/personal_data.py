@@ -16,8 +16,11 @@ SYLLABLES = {"latin": ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re
 #: Letters that replace letters, by script.
 LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзийклмнопрстуфхцчшщэюя", "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 
-SECRET = r"(?i:\b(?:token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)"
+SECRET = r"(?i:(?<![\p{L}\p{N}])(?:token|secret(?:[_-]?key)?|password|passwd|pwd|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)"
 TITLE = rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\s"
+#: One capitalised word of a name, without a possessive ending, and what may stand before it: initials and particles.
+WORD = r"\p{Lu}(?:['’]\p{L}{3,}+|\p{L}++)"
+BEFORE = r"(?:(?:\p{Lu}\.|van|von|de|der|den|da|di|del|la|du|bin|al|el)\s){0,3}+"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What counts as personal data or a secret. Every repeated part is possessive or short, so long texts take linear time.
 ENTITY = "|".join((
@@ -28,7 +31,7 @@ ENTITY = "|".join((
     r"(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     r"(?<!\d)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?!\d)",
     r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    rf"{TITLE}\p{{Lu}}\p{{Ll}}++(?:\s\p{{Lu}}\p{{Ll}}++)?"))
+    rf"{TITLE}{BEFORE}{WORD}(?:[\s-]{BEFORE}{WORD})*+"))
 #: The part of an entity that stays: the key of a secret or the title of a person.
 LEAD = rf"^(?:{SECRET}|{TITLE})"
 
@@ -38,6 +41,11 @@ def _pick(choices, seed: Column, at) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), (F.pmod(F.xxhash64(seed, at), F.lit(len(choices))) + 1).cast("int"))
 
 
+def _joined(parts: Column, between: Column) -> Column:
+    """The parts with the texts ``between`` them, which are one fewer."""
+    return F.array_join(F.zip_with(parts, between, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
 def _same_letters(text: Column, seed: Column) -> Column:
     """Every digit and letter replaced by one of the same kind, script and case; hexadecimal text stays so."""
     hexadecimal = text.rlike("^[0-9a-fA-F]+$")
@@ -65,7 +73,7 @@ def _same_layout(text: Column, seed: Column, places: Column) -> Column:
 
 def _name(text: Column, title: Column, seed_of) -> Column:
     """Names built from syllables of the script, with endings that show the gender of the title; a word always gives the same one."""
-    words = F.split(text, r"\s")
+    words = F.split(text, r"[\s-]")
     female = title.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b")
 
     def one(word, at):
@@ -76,8 +84,9 @@ def _name(text: Column, title: Column, seed_of) -> Column:
             gendered = F.when(female, endings[0]).otherwise(endings[1])
             surname = F.concat(stem, F.lit(last), F.when(female & F.lit(bool(last)), endings[0]).otherwise(""))
             built[script] = F.initcap(F.when(given, F.concat(stem, gendered)).otherwise(surname))
-        return F.when(word.rlike(r"\p{IsCyrillic}"), built["cyrillic"]).otherwise(built["latin"])
-    return F.array_join(F.transform(words, one), " ")
+        name = F.when(word.rlike(r"\p{IsCyrillic}"), built["cyrillic"]).otherwise(built["latin"])
+        return F.when(F.endswith(word, F.lit(".")), F.concat(F.left(name, F.lit(1)), F.lit("."))).otherwise(name)
+    return _joined(F.transform(words, one), F.regexp_extract_all(text, F.lit(r"[\s-]"), F.lit(0)))
 
 
 def _parts(entity: Column) -> dict[str, Column]:
@@ -131,7 +140,8 @@ def _later_attempts(things: DataFrame, key: str) -> DataFrame:
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Documents whose texts hold stand-ins for e-mail and network addresses, phone, card and social
-    security numbers, secrets that follow their key (``token = ...``), and names that follow a title.
+    security numbers, secrets that follow their key (``token = ...``, ``"client_secret": "..."``), and names that follow a title.
+    The words of such a name are replaced wherever else they stand capitalised in the same document.
 
     A stand-in has the type, format, case and script of what it replaces, and names keep the gender of
     the title. ``key`` decides all of them: whoever lacks it cannot tell the originals. The same thing gets
@@ -161,9 +171,24 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         return F.concat(part["lead"], _stand_in(part, attempt, key))
 
     text = F.col("input.text")
-    inside = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    return with_results(whole.withColumn("inside", inside), documents.columns, {
-        "text": F.when(F.size("inside") > 0, F.array_join(F.zip_with(
-            F.split(text, ENTITY, -1), F.transform("inside", replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""))
-        .otherwise(text),
-        "n_replaced": F.greatest(F.size("inside"), F.lit(0)).cast("long")})
+    whole = whole.withColumn("inside", F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
+    whole = whole.withColumn("stand_ins", F.transform("inside", replaced))
+    named = F.filter(F.arrays_zip("inside", "stand_ins"), lambda pair: pair["inside"].rlike(f"^{TITLE}"))
+    whole = whole.withColumn("names", F.flatten(F.transform(named, lambda pair: F.arrays_zip(*[
+        F.split(F.regexp_replace(pair[side], f"^{TITLE}", ""), r"[\s-]").alias(side) for side in ("inside", "stand_ins")]))))
+    whole = whole.withColumn("known", F.col("names.inside")).withColumn("new", F.col("names.stand_ins"))
+    mention = rf"(?<![\p{{L}}\p{{N}}]){WORD}(?![\p{{L}}\p{{N}}])"
+
+    def words(rest):
+        return F.regexp_extract_all(rest, F.lit(mention), F.lit(0))
+
+    def renamed(rest):
+        return _joined(F.split(rest, mention, -1), F.transform(
+            words(rest), lambda word: F.coalesce(F.get("new", (F.array_position("known", word) - 1).cast("int")), word)))
+
+    rest = F.split(text, ENTITY, -1)
+    mentions = F.size(F.filter(F.flatten(F.transform(rest, words)), lambda word: F.array_contains("known", word)))
+    return with_results(whole, documents.columns, {
+        "text": F.when(F.size("known") > 0, _joined(F.transform(rest, renamed), F.col("stand_ins")))
+        .when(F.size("inside") > 0, _joined(rest, F.col("stand_ins"))).otherwise(text),
+        "n_replaced": (F.greatest(F.size("inside"), F.lit(0)) + F.when(F.size("known") > 0, mentions).otherwise(0)).cast("long")})
