@@ -10,8 +10,10 @@ from sessionlake.llm.licences import licence_texts
 from sessionlake.llm.line_dedup import drop_repeated_lines
 from sessionlake.llm.near_duplicates import near_duplicates
 from sessionlake.llm.near_vectors import near_vectors
+from sessionlake.llm.periodic_runs import collapse_runs
 from sessionlake.llm.personal_data import replace_personal_data
 from sessionlake.llm.quality import fit_quality, score_quality
+from sessionlake.llm.quality_rules import apply_rules
 from sessionlake.llm.repeated_passages import drop_repeated_passages
 from sessionlake.llm.repeated_strings import drop_repeated_strings
 from sessionlake.llm.source_mix import WORD, mix_sources
@@ -28,6 +30,10 @@ def _text_digest(column: str = "text"):
     return F.sha2(F.coalesce(F.col(column), F.lit("")).cast("binary"), 256).alias("kept_sha256")
 
 
+def _words_joined(column: str):
+    return F.array_join(F.regexp_extract_all(column, F.lit(WORD), F.lit(0)), " ")
+
+
 def repeated_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, how many go because other documents hold them, and a digest of what stays."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -88,8 +94,27 @@ def repeated_strings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_repeated_strings(documents).select("doc_id", "n_bytes", "n_removed", "n_spans", _text_digest())
 
 
+def quality_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: counts of its words, symbols and repeats, whether it fails the basic rules, and whether it stays."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return apply_rules(documents).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                         "base_failed", "kept", "broken")
+
+
+def periodic_runs_report(documents: DataFrame) -> DataFrame:
+    """Per document: its runs of repeating words, the one repeated most often, and digests of all runs and of the words that stay."""
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda top, run: F.when(
+        run["length"] * top["period"] > top["length"] * run["period"], run).otherwise(top))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    found = collapse_runs(documents.select("doc_id", "text")).withColumn("best", best)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(F.expr("1000 * best.length div best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce(_words_joined("text"), F.lit("")).cast("binary"), 256).alias("collapsed_sha256"))
+
+
 def repeated_passages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, those in 13-word passages of earlier documents, and a digest of the words that stay."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    words = F.array_join(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), " ")
-    return drop_repeated_passages(documents).withColumn("text", words).select("doc_id", "n_words", "n_removed", _text_digest())
+    return drop_repeated_passages(documents).withColumn("text", _words_joined("text")).select("doc_id", "n_words", "n_removed", _text_digest())
