@@ -12,6 +12,7 @@ from sessionlake.llm.near_duplicates import near_duplicates
 from sessionlake.llm.near_vectors import near_vectors
 from sessionlake.llm.periodic_runs import collapse_runs
 from sessionlake.llm.personal_data import replace_personal_data
+from sessionlake.llm.phrases import collocations
 from sessionlake.llm.quality import fit_quality, score_quality
 from sessionlake.llm.quality_rules import apply_rules
 from sessionlake.llm.repeated_passages import drop_repeated_passages
@@ -101,6 +102,11 @@ def quality_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          "base_failed", "kept", "broken")
 
 
+def collocations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language: the 2000 phrases of two to five words that belong together most."""
+    return collocations(_table(spark, tables_dir, "documents"))
+
+
 def periodic_runs_report(documents: DataFrame) -> DataFrame:
     """Per document: its runs of repeating words, the one repeated most often, and digests of all runs and of the words that stay."""
     best = F.reduce("runs", F.get("runs", F.lit(0)), lambda top, run: F.when(
