@@ -58,7 +58,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([(TaskContext.get().partitionId() << 32) + made]), pa.array([lang]), pa.array([np.count_nonzero(numbers)]),
                  pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.binary())),
-                 pa.array([numbers.tobytes()], pa.binary())], ["shard", "lang", "n_words", "words", "numbers"])
+                 pa.array([_pack(numbers)], pa.binary()), pa.array([len(numbers)])], ["shard", "lang", "n_words", "words", "numbers", "size"])
             made += 1
 
     for batch in batches:
@@ -72,6 +72,15 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all lowest bytes first, which takes about half the room."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8).reshape(4, n).T.copy().view(np.int32)[:, 0]
+
+
 class _Reading:
     """The index of one reading direction, for phrases of up to ``depth`` words: rows are the places of the shard,
     sorted by the words from there on. ``before`` is the word that precedes a row's place, ``to`` the row of that word.
@@ -130,7 +139,8 @@ def _pair_hashes(lang: str, words: pa.Array, pairs: np.ndarray) -> np.ndarray:
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for i in range(len(batch)):
-            yield (batch["lang"][i].as_py(), batch["words"][i].values, np.frombuffer(batch["numbers"][i].as_py(), np.int32), batch.slice(i, 1))
+            yield (batch["lang"][i].as_py(), batch["words"][i].values, _unpack(batch["numbers"][i].as_py(), batch["size"][i].as_py()),
+                   batch.slice(i, 1))
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +183,7 @@ def count_phrases(documents: DataFrame, min_count: int = 100, max_words: int = 5
     collide only let more through. The counts returned are of the words themselves.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    shards = materialize(texts.mapInArrow(_shards, "shard long, lang string, n_words long, words array<binary>, numbers binary"), "shards")
+    shards = materialize(texts.mapInArrow(_shards, "shard long, lang string, n_words long, words array<binary>, numbers binary, size long"), "shards")
     pairs = shards.mapInArrow(_pairs, "shard long, pair long, n long")
     frequent = pairs.withColumn("total", F.sum("n").over(Window.partitionBy("pair"))).where(F.col("total") >= min_count) \
         .groupBy("shard").agg(F.collect_list("pair").alias("frequent"))
