@@ -7,6 +7,7 @@ without a look at the text. Shards report how often they hold a phrase; Spark ad
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,7 +58,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers, words = _number(texts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([(TaskContext.get().partitionId() << 32) + made]), pa.array([lang]), pa.array([np.count_nonzero(numbers)]),
-                 pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.binary())),
+                 pa.array([zlib.compress(b"\n".join(words.to_pylist()), 1)], pa.binary()),
                  pa.array([_pack(numbers)], pa.binary()), pa.array([len(numbers)])], ["shard", "lang", "n_words", "words", "numbers", "size"])
             made += 1
 
@@ -139,7 +140,8 @@ def _pair_hashes(lang: str, words: pa.Array, pairs: np.ndarray) -> np.ndarray:
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for i in range(len(batch)):
-            yield (batch["lang"][i].as_py(), batch["words"][i].values, _unpack(batch["numbers"][i].as_py(), batch["size"][i].as_py()),
+            words = pa.array(zlib.decompress(batch["words"][i].as_py()).split(b"\n"), pa.binary())  # no word holds a line feed
+            yield (batch["lang"][i].as_py(), words, _unpack(batch["numbers"][i].as_py(), batch["size"][i].as_py()),
                    batch.slice(i, 1))
 
 
@@ -183,7 +185,7 @@ def count_phrases(documents: DataFrame, min_count: int = 100, max_words: int = 5
     collide only let more through. The counts returned are of the words themselves.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    shards = materialize(texts.mapInArrow(_shards, "shard long, lang string, n_words long, words array<binary>, numbers binary, size long"), "shards")
+    shards = materialize(texts.mapInArrow(_shards, "shard long, lang string, n_words long, words binary, numbers binary, size long"), "shards")
     pairs = shards.mapInArrow(_pairs, "shard long, pair long, n long")
     frequent = pairs.withColumn("total", F.sum("n").over(Window.partitionBy("pair"))).where(F.col("total") >= min_count) \
         .groupBy("shard").agg(F.collect_list("pair").alias("frequent"))
