@@ -8,6 +8,7 @@ the same result whatever the caller's ANSI mode or session time zone is.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ _SIGN_AND_WHOLE = r"^\s*([+-]?)(\d*)(\.\d*)?\s*$"
 
 _SECONDS_PER_DAY = 86400
 
+# Key of the value that marks the end of a JSON text while it is read.
+_SEAL = "end_of_text"
+
 
 def _as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -42,17 +46,25 @@ def _as_column(value: Column | str) -> Column:
 def _one_object(text: Column, schema: T.StructType) -> Column:
     """The fields of text that is exactly one JSON object; a struct of NULLs for other text, NULL for NULL.
 
-    The JSON reader stops after the first complete value. Read as the only element of
-    an array, an object followed by other text is an error or a longer array instead.
+    The JSON reader stops after the first complete value. So the text is read as the first of two elements of an array,
+    and the second must come out as it was put in: a hash of the text, which no text holds by chance.
     """
-    closed = F.when(text.rlike(r"\}\s*\z"), F.concat(F.lit("["), text, F.lit("]")))
-    parsed = F.from_json(closed, T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    # Going through a lambda keeps one parse per text although its result is used twice.
-    only = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    read = T.StructType([*schema.fields, T.StructField(_SEAL, T.LongType())])
+    parsed = F.from_json(sealed, T.ArrayType(read), {"allowSingleQuotes": "false"})
+    # Going through a lambda keeps one parse per text although its result is used several times.
+    only = F.transform(F.array(parsed), lambda found: F.when(
+        (F.size(found) == 2) & (F.get(found, F.lit(1))[_SEAL] == seal), F.get(found, F.lit(0)).dropFields(_SEAL)))[0]
     nothing = F.struct(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema.fields])
     return F.when(text.isNotNull(), F.coalesce(only, nothing))
 
 
+def parse_text_fields(text: Column | str, fields: Sequence[str]) -> Column:
+    """The named top-level keys of JSON text as a struct of text, read as :func:`parse_device` reads its keys."""
+    return _one_object(_as_column(text), T.StructType([T.StructField(name, T.StringType(), True) for name in fields]))
+
+
 def parse_device(text: Column | str) -> Column:
     """Device JSON text to ``struct<browser, operatingSystem, deviceCategory>``.
 

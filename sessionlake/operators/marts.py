@@ -24,7 +24,7 @@ from sessionlake.functions.measures import (
     sessions_with_visit_id,
     total_of,
 )
-from sessionlake.functions.parsing import TOTALS_FIELDS, utc_date
+from sessionlake.functions.parsing import TOTALS_FIELDS, parse_text_fields, utc_date
 from sessionlake.operators.quality import keep_grade
 
 
@@ -149,6 +149,25 @@ def channel_daily_kpis(silver: DataFrame) -> DataFrame:
     )
 
 
+def traffic_source_kpis(validated: DataFrame) -> DataFrame:
+    """Per UTC start day, traffic source and medium: distinct visit ids, transactions and revenue of ``CLEAN`` sessions."""
+    traffic = parse_text_fields("trafficSource", ("source", "medium"))
+    return _clean_by_day(validated).select("*", F.inline(F.array(traffic))).groupBy("date", "source", "medium").agg(
+        distinct_count("visitId").alias("total_sessions"),
+        total_of("transactions").alias("transactions"),
+        total_of("transactionRevenue").alias("revenue"),
+    )
+
+
+def geo_kpis(validated: DataFrame) -> DataFrame:
+    """Per UTC start day, continent and country: distinct visit ids and revenue of ``CLEAN`` sessions."""
+    place = parse_text_fields("geoNetwork", ("continent", "country"))
+    return _clean_by_day(validated).select("*", F.inline(F.array(place))).groupBy("date", "continent", "country").agg(
+        distinct_count("visitId").alias("total_sessions"),
+        total_of("transactionRevenue").alias("revenue"),
+    )
+
+
 def landing_delay_profile(validated: DataFrame) -> DataFrame:
     """Rows per grade and whole days between the UTC start day and the UTC landing day.
 

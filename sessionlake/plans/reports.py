@@ -31,7 +31,7 @@ from sessionlake.functions.parsing import (
     parse_visit_time,
     parse_visit_time_epoch,
 )
-from sessionlake.operators import marts
+from sessionlake.operators import marts, visitors
 from sessionlake.operators.partitioning import input_partitions, spread_rows
 from sessionlake.operators.quality import keep_grade, rule_outcomes
 from sessionlake.operators.sessions import (
@@ -259,6 +259,26 @@ def channel_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.channel_daily_kpis(validated_sessions(spark, tables_dir))
 
 
+def traffic_source_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sessions, transactions and revenue per traffic source and medium of raw sessions graded CLEAN on the fly."""
+    return marts.traffic_source_kpis(validated_sessions(spark, tables_dir))
+
+
+def geo_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sessions and revenue per continent and country of raw sessions graded CLEAN on the fly."""
+    return marts.geo_kpis(validated_sessions(spark, tables_dir))
+
+
+def visitor_retention_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the visitors first seen in a week, how many come back in each later week, over CLEAN graded sessions."""
+    return visitors.visitor_retention(tables.graded_sessions(spark, tables_dir))
+
+
+def revenue_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases per day, credited to the visitor's last source that was not direct, over the latest record of each session."""
+    return visitors.attribute_purchases(validate_sessions(current_sessions(spark, tables_dir)))
+
+
 def landing_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows per grade and landing delay in whole days."""
     return marts.landing_delay_profile(validated_sessions(spark, tables_dir))

@@ -452,3 +452,52 @@ SELECT l.fullVisitorId, l.visitId, l.landings, f.landed_at AS first_landed_at, l
 FROM ranked l JOIN ranked f ON l.fullVisitorId = f.fullVisitorId AND l.visitId = f.visitId
 WHERE l.latest_rank = 1 AND f.first_rank = 1 AND l.restated > 0 AND l.landings > 1
 """
+
+_TRAFFIC_FIELDS = r"""
+CASE WHEN json_valid(trafficSource) AND json_type(trafficSource) = 'OBJECT' THEN json_extract_string(trafficSource, '$.source') END AS source,
+CASE WHEN json_valid(trafficSource) AND json_type(trafficSource) = 'OBJECT' THEN json_extract_string(trafficSource, '$.medium') END AS medium
+"""
+
+TRAFFIC_SOURCE_KPIS_SQL = "WITH" + GRADED_RAW_CTE + r"""
+SELECT CAST(timezone('UTC', p_start) AS DATE) AS date, """ + _TRAFFIC_FIELDS + r""",
+       count(DISTINCT visitId) AS total_sessions, CAST(sum(p_transactions) AS BIGINT) AS transactions,
+       CAST(sum(p_revenue) AS BIGINT) AS revenue
+FROM graded WHERE row_quality = 'CLEAN' GROUP BY 1, 2, 3
+"""
+
+GEO_KPIS_SQL = "WITH" + GRADED_RAW_CTE + r"""
+SELECT CAST(timezone('UTC', p_start) AS DATE) AS date,
+       CASE WHEN json_valid(geoNetwork) AND json_type(geoNetwork) = 'OBJECT' THEN json_extract_string(geoNetwork, '$.continent') END AS continent,
+       CASE WHEN json_valid(geoNetwork) AND json_type(geoNetwork) = 'OBJECT' THEN json_extract_string(geoNetwork, '$.country') END AS country,
+       count(DISTINCT visitId) AS total_sessions, CAST(sum(p_revenue) AS BIGINT) AS revenue
+FROM graded WHERE row_quality = 'CLEAN' GROUP BY 1, 2, 3
+"""
+
+VISITOR_RETENTION_SQL = "WITH" + _CLEAN_GRADED + r""",
+weeks AS (
+  SELECT DISTINCT fullVisitorId AS visitor, CAST(date_trunc('week', timezone('UTC', start)) AS DATE) AS week
+  FROM src WHERE fullVisitorId IS NOT NULL AND start IS NOT NULL
+),
+firsts AS (SELECT visitor, min(week) AS cohort_week FROM weeks GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since, count(*) AS visitors, any_value(cohort_size) AS cohort_size,
+       count(*) / any_value(cohort_size) AS retention
+FROM weeks JOIN firsts USING (visitor) JOIN sizes USING (cohort_week) GROUP BY 1, 2
+"""
+
+REVENUE_ATTRIBUTION_SQL = "WITH current_sessions AS (" + CURRENT_SESSIONS_SQL + ")," \
+    + GRADED_RAW_CTE.replace("FROM raw_sessions", "FROM current_sessions") + r""",
+visits AS (
+  SELECT fullVisitorId, visitId, p_visit_id, p_transactions, p_revenue, CAST(timezone('UTC', p_start) AS DATE) AS date, """ + _TRAFFIC_FIELDS + r"""
+  FROM graded WHERE row_quality = 'CLEAN'
+),
+credited AS (
+  SELECT *, last_value(CASE WHEN source <> '(direct)' THEN {'source': source, 'medium': medium} END IGNORE NULLS) OVER (
+    PARTITION BY fullVisitorId ORDER BY date, p_visit_id NULLS FIRST, visitId ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS credit
+  FROM visits
+)
+SELECT date, CASE WHEN credit IS NULL THEN source ELSE credit.source END AS source,
+       CASE WHEN credit IS NULL THEN medium ELSE credit.medium END AS medium,
+       count(*) AS purchases, CAST(sum(p_transactions) AS BIGINT) AS transactions, CAST(sum(p_revenue) AS BIGINT) AS revenue
+FROM credited WHERE p_transactions > 0 GROUP BY 1, 2, 3
+"""

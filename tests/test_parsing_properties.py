@@ -5,11 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sessionlake.functions.parsing import parse_visit_time, read_integer_text
+from sessionlake.functions.parsing import (
+    parse_device,
+    parse_totals,
+    parse_totals_lenient,
+    parse_visit_time,
+    read_integer_text,
+)
 
 _NUMBER = re.compile(r"^[ \t\n\x0b\f\r]*([+-]?)(\d*)(?:\.\d*)?[ \t\n\x0b\f\r]*$")
 _LIMITS = {"long": 2 ** 63, "int": 2 ** 31}
@@ -75,3 +82,10 @@ def test_start_parser_matches_the_rule(spark, texts):
     rows = df.select(F.unix_seconds(parse_visit_time(F.col("t"))).alias("s")).collect()
     for text, row in zip(texts, rows):
         assert row.s == expected_start(text), text
+
+
+@pytest.mark.parametrize("behind", ["]}", "],[{\"a\":1}", "}", ",{\"hits\":5}", ",\"a\":1", " x", "],[", "]"])
+def test_text_behind_an_object_spoils_it(spark, behind):
+    rows = spark.createDataFrame([('{"hits":4,"browser":"B"}',), ('{"hits":4,"browser":"B"}' + behind,)], "t string")
+    read = rows.select(parse_totals("t")["hits"], parse_totals_lenient("t")["hits"], parse_device("t")["browser"]).collect()
+    assert [tuple(row) for row in read] == [(4, 4, "B"), (None, None, None)]

@@ -47,6 +47,10 @@ CASES = [
     (reports.landing_delay_profile, reports_sql.LANDING_DELAY_PROFILE_SQL),
     (reports.exact_copy_report, reports_sql.EXACT_COPY_REPORT_SQL),
     (reports.restated_sessions, reports_sql.RESTATED_SESSIONS_SQL),
+    (reports.traffic_source_kpis, reports_sql.TRAFFIC_SOURCE_KPIS_SQL),
+    (reports.geo_kpis, reports_sql.GEO_KPIS_SQL),
+    (reports.visitor_retention_table, reports_sql.VISITOR_RETENTION_SQL),
+    (reports.revenue_attribution, reports_sql.REVENUE_ATTRIBUTION_SQL),
 ]
 
 
