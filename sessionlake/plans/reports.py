@@ -42,6 +42,7 @@ from sessionlake.operators.sessions import (
     validate_sessions,
 )
 from sessionlake.operators.upsert import latest_by_key
+from sessionlake.plans.propensity import purchase_propensity
 from sessionlake.sources import tables
 
 log = logging.getLogger("sessionlake.reports")
@@ -274,6 +275,11 @@ def visitor_retention_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.visitor_retention(tables.graded_sessions(spark, tables_dir))
 
 
+def purchase_propensity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each known visitor's chance of a purchase in the last 30 days as predicted before them, over CLEAN graded sessions."""
+    return purchase_propensity(tables.graded_sessions(spark, tables_dir))
+
+
 def revenue_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases per day, credited to the visitor's last source that was not direct, over the latest record of each session."""
     return visitors.attribute_purchases(validate_sessions(current_sessions(spark, tables_dir)))

@@ -501,3 +501,9 @@ SELECT date, CASE WHEN credit IS NULL THEN source ELSE credit.source END AS sour
        count(*) AS purchases, CAST(sum(p_transactions) AS BIGINT) AS transactions, CAST(sum(p_revenue) AS BIGINT) AS revenue
 FROM credited WHERE p_transactions > 0 GROUP BY 1, 2, 3
 """
+
+SESSIONS_AFTER_ERASURE_SQL = "WITH" + GRADED_RAW_CTE + r""",
+asked AS (SELECT DISTINCT trim(fullVisitorId) AS visitor FROM sessions_export_v2 WHERE totals.transactions > 0 AND fullVisitorId IS NOT NULL)
+SELECT fullVisitorId, visitId, visitNumber, visitStartTime, source_file, landed_at, row_quality
+FROM graded WHERE fullVisitorId IS NULL OR trim(fullVisitorId) NOT IN (SELECT visitor FROM asked)
+"""
