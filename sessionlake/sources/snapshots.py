@@ -57,11 +57,13 @@ class SnapshotTable:
 
         ``version_column`` numbers the loads 0 to ``count - 1``; they become
         the versions after the newest one. Each is recorded, oldest first, once
-        the whole job has succeeded.
+        the whole job has succeeded. Rows are dealt out by version first, large
+        versions to several tasks, so files grow with the data and not with tasks.
         """
         complete = self.versions()
         base = complete[-1] + 1 if complete else 0
         (loads.withColumn(VERSION, F.col(version_column) + F.lit(base)).drop(version_column)
+         .hint("rebalance", VERSION)
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(VERSION)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 import pandas as pd
 import pytest
@@ -186,3 +188,40 @@ def test_current_sessions_table_merges_batches_and_quarantines_rows_without_a_ke
     assert _multiset(table.current()) == merged
     keyless = raw.where(F.col("fullVisitorId").isNull() | F.col("visitId").isNull())
     assert table.quarantine().count() == keyless.count()
+
+
+def _files(folder):
+    return {path: os.stat(path).st_ino for path in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
+
+
+def test_a_merge_leaves_weeks_without_new_sessions_alone(spark, scratch, raw):
+    table = CurrentSessionsTable(spark, f"{scratch}/current", raw.schema)
+    table.merge(raw, "all")
+    before = _files(f"{scratch}/current/parts")
+    recent = raw.where(F.col("visitId").between("1713139200", "1713743999") & (F.length("visitId") == 10))  # one week of starts
+    assert recent.count()
+    table.merge(recent.withColumn("landed_at", F.col("landed_at") + F.expr("interval 99 days")), "restated")
+    after = _files(f"{scratch}/current/parts")
+    assert before.items() <= after.items()
+    assert {path.split("part=")[1][:10] for path in after.keys() - before.keys()} == {"2024-04-15"}
+    assert table.current().count() == latest_by_key(raw).count()
+    assert table.merge(raw.where("false"), "nothing") == 2 and _files(f"{scratch}/current/parts") == after
+
+
+def test_a_merged_day_writes_its_own_delta_until_many_are_folded(spark, scratch, raw):
+    days = landing_days(raw)[:7]
+    summary = IncrementalVisitorSummary(spark, f"{scratch}/summary", fold_after=2)
+    for merged, day in enumerate(days, 1):
+        main = _files(f"{scratch}/summary/summary")
+        assert summary.merge_day(raw, day)
+        folds = merged % 3 == 0
+        assert (_files(f"{scratch}/summary/summary") != main) == folds and len(summary.open_days()) == merged % 3
+        summary = IncrementalVisitorSummary(spark, f"{scratch}/summary", fold_after=2)  # as after a restart
+    expected = visitor_summary(validate_sessions(raw.where(utc_date(F.col("landed_at")).isin(days))))
+    assert _multiset(summary.current()) == _multiset(expected)
+
+
+def test_files_of_snapshots_grow_with_the_data(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/snapshots")
+    table.append_many(spark.range(0, 4000, 1, 16).withColumn("load", (F.col("id") % 20).cast("int")), "load", 20)
+    assert len(_files(f"{scratch}/snapshots/data")) == 20
