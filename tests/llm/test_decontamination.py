@@ -50,8 +50,11 @@ def test_same_as_plain_edit_distances(spark, documents, monkeypatch):
     expected = []
     for doc_id, text in docs:
         for item_id, item in items:
-            if item_id is not None and len(want := bare(item)) >= 40 and (n := best_fit(want, bare(text))) <= len(want) * 8 // 100:
-                expected.append((doc_id, item_id, n))
+            want = bare(item)
+            parts = [want, *(want[i:i + 160] for i in [*range(0, len(want) - 160, 80), len(want) - 160] if len(want) > 160)]
+            held = [(-len(part), n, item_id) for part in parts if len(part) >= 40 and (n := best_fit(part, bare(text))) <= len(part) * 8 // 100]
+            if item_id is not None and held:
+                expected.append((doc_id, item_id, min(held)[1], -min(held)[0]))
     df = documents(docs).repartition(3)
     assert sorted(map(tuple, benchmark_leaks(df, benchmark).collect())) == sorted(expected)
     assert 20 < len({e[0] for e in expected}) < 80
@@ -68,3 +71,16 @@ def test_long_texts_odd_columns_and_empty_tables(spark, documents):
     assert kept.columns == df.columns and {(r["doc_id"], r["item_id"]) for r in kept.collect()} == {(2, "own"), (None, "own")}
     assert benchmark_leaks(df, benchmark.limit(0)).count() == 0 and without_leaks(df, benchmark.limit(0)).count() == 4
     assert benchmark_leaks(documents([]), benchmark).count() == 0
+
+
+def test_parts_of_long_items_and_short_ones_as_whole_words(spark, documents):
+    rng = random.Random(9)
+    passage = " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(80))
+    items = spark.createDataFrame([(1, passage + " What follows from this?"), (2, "How many moons has Mars?"), (3, "Who?")], "item_id long, text string")
+    half = passage[len(passage) // 4:3 * len(passage) // 4]
+    df = documents([(10, "Read: " + half), (11, "quiz - how many MOONS has mars"), (12, "show many moons has mars"), (13, "how many moons has marsh"),
+                    (14, "Who? " + passage[:120]), (15, "how many moon has mars"), (16, "x" * 70 + " " + passage + " What follows from this?")])
+    found = {(r["doc_id"], r["item_id"]): r for r in benchmark_leaks(df, items).collect()}
+    assert set(found) == {(10, 1), (11, 2), (16, 1)}
+    assert found[10, 1]["size"] == 160 and found[16, 1]["size"] == len(bare(passage + "whatfollowsfromthis"))
+    assert {r["doc_id"] for r in without_leaks(df, items).collect()} == {12, 13, 14, 15}
