@@ -211,9 +211,10 @@ class StageRunner:
 
 
 def table_row_counts(spark: SparkSession, tables: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Rows of each ``(zone, table_name, path)`` Parquet table, read back, in one job."""
+    """Rows of each ``(zone, table_name, path)`` Parquet table, read back, in one job; 0 for an empty folder."""
+    # Counting reads no column. Any schema will do, and with one given an empty table needs no file to name it.
     frames = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        spark.read.schema("any_column int").parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(zone).alias("zone"), F.lit(name).alias("table_name"), F.col("rows"))
         for zone, name, path in tables
     ]

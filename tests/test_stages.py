@@ -155,3 +155,13 @@ def test_the_command_line_exits_non_zero_when_a_stage_fails(scratch):
         env=env, capture_output=True, text=True, timeout=300)
     assert result.returncode == 1
     assert "stage bronze failed" in result.stderr
+
+
+def test_a_landing_of_headers_only_runs_through_to_its_manifest(spark, scratch, raw):
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/1.csv", "w") as file:
+        file.write(",".join(raw.columns) + "\n")
+    runner = StageRunner(spark, f"{scratch}/landing", f"{scratch}/lake")
+    runner.run()
+    assert {row.table_name: row.rows for row in runner.manifest().where("zone = 'gold'").collect()} == dict.fromkeys(GOLD_TABLES, 0)
+    assert runner.manifest().where("rows = 0").count() == 2 + len(GOLD_TABLES)
