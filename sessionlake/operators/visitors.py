@@ -6,6 +6,8 @@ calendar bounds (the weeks or the hours in which they came), so a crawler with a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,40 @@ def visitor_retention(silver: DataFrame) -> DataFrame:
     return counted.withColumn("cohort_size", size).withColumn("retention", F.col("visitors") / F.col("cohort_size"))
 
 
+def active_users(silver: DataFrame, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
+    """For each day, the exact number of distinct visitors active in the periods of so many days that end with it.
+
+    Only ``CLEAN`` sessions with a visitor and a start count. Returns ``date`` and a column such as ``users_7d`` for each
+    period. Days without a session of their own have a row as long as the longest period holds one; none follows the last
+    active day.
+
+    A visitor counts from an active day until the period has passed or their next active day, which counts them on. So
+    each active day adds one visitor and takes one away later, whatever the length of the period, and only these changes,
+    one row per day, are summed along the calendar.
+    """
+    seen = clean_sessions(silver).where(F.col("fullVisitorId").isNotNull() & F.col("visitStartTime_ts").isNotNull()) \
+        .select("fullVisitorId", utc_date("visitStartTime_ts").alias("date"))
+    # A visitor's active days are at most those of the calendar.
+    visitors = seen.groupBy("fullVisitorId").agg(F.sort_array(F.collect_set("date")).alias("days"))
+    active = visitors.select(F.inline(F.arrays_zip(F.col("days").alias("date"), F.slice("days", F.lit(2), F.size("days")).alias("next"))))
+
+    def change(day: Column, by: int, changed: Sequence[int]) -> Column:
+        return F.struct(day.alias("date"), F.lit(by > 0).alias("active"),
+                        *[F.lit(by if days in changed else 0).alias(f"users_{days}d") for days in periods])
+
+    ends = [change(F.least("next", F.date_add("date", days)), -1, [days]) for days in periods]
+    names = [f"users_{days}d" for days in periods]
+    changes = active.select(F.inline(F.array(change(F.col("date"), 1, periods), *ends))) \
+        .groupBy("date").agg(F.max("active").alias("active"), *[F.sum(name).alias(name) for name in names])
+    calendar = Window.orderBy("date")
+    levels = changes.select(
+        "date", *[F.sum(name).over(calendar).alias(name) for name in names], F.lead("date").over(calendar).alias("until"),
+        F.max(F.when(F.col("active"), F.col("date"))).over(Window.partitionBy()).alias("latest"))
+    # Between two changes the numbers stay as they are.
+    held = levels.where((F.col("date") <= F.col("latest")) & (F.col(f"users_{max(periods)}d") > 0))
+    return held.select(F.explode(F.sequence("date", F.least(F.date_sub("until", 1), "latest"))).alias("date"), *names)
+
+
 def attribute_purchases(validated: DataFrame, block_seconds: int = 3600) -> DataFrame:
     """Purchases and revenue per day, credited to the visitor's last traffic source that was not direct.
 

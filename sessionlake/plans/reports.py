@@ -32,8 +32,10 @@ from sessionlake.functions.parsing import (
     parse_visit_time_epoch,
 )
 from sessionlake.operators import marts, visitors
+from sessionlake.operators.anomalies import kpi_anomalies
 from sessionlake.operators.partitioning import input_partitions, spread_rows
 from sessionlake.operators.quality import keep_grade, rule_outcomes
+from sessionlake.operators.segments import visitor_segments
 from sessionlake.operators.sessions import (
     conform_export_v2,
     export_v2_as_raw,
@@ -275,6 +277,21 @@ def visitor_retention_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.visitor_retention(tables.graded_sessions(spark, tables_dir))
 
 
+def active_users_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct visitors of each day and of the 7 and 28 days that end with it, over CLEAN graded sessions."""
+    return visitors.active_users(tables.graded_sessions(spark, tables_dir))
+
+
+def visitor_segments_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers scored by how recently, how often and for how much they bought, over the latest record of each session."""
+    return visitor_segments(validate_sessions(current_sessions(spark, tables_dir)))
+
+
+def kpi_anomalies_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a channel departs strongly from its previous four weeks, over raw sessions graded CLEAN on the fly."""
+    return kpi_anomalies(validated_sessions(spark, tables_dir))
+
+
 def purchase_propensity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each known visitor's chance of a purchase in the last 30 days as predicted before them, over CLEAN graded sessions."""
     return purchase_propensity(tables.graded_sessions(spark, tables_dir))

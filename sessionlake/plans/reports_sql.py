@@ -507,3 +507,58 @@ asked AS (SELECT DISTINCT trim(fullVisitorId) AS visitor FROM sessions_export_v2
 SELECT fullVisitorId, visitId, visitNumber, visitStartTime, source_file, landed_at, row_quality
 FROM graded WHERE fullVisitorId IS NULL OR trim(fullVisitorId) NOT IN (SELECT visitor FROM asked)
 """
+
+ACTIVE_USERS_SQL = "WITH" + _CLEAN_GRADED + r""",
+active AS (
+  SELECT DISTINCT fullVisitorId AS visitor, CAST(timezone('UTC', start) AS DATE) AS day
+  FROM src WHERE fullVisitorId IS NOT NULL AND start IS NOT NULL
+),
+counted AS (SELECT visitor, day, CAST(day + CAST(o AS INTEGER) AS DATE) AS date FROM active, range(28) AS r(o))
+SELECT date, count(DISTINCT visitor) FILTER (WHERE day = date) AS users_1d,
+       count(DISTINCT visitor) FILTER (WHERE day > date - 7) AS users_7d, count(DISTINCT visitor) AS users_28d
+FROM counted WHERE date <= (SELECT max(day) FROM active) GROUP BY 1
+"""
+
+VISITOR_SEGMENTS_SQL = "WITH current_sessions AS (" + CURRENT_SESSIONS_SQL + ")," \
+    + GRADED_RAW_CTE.replace("FROM raw_sessions", "FROM current_sessions") + r""",
+buyers AS (
+  SELECT fullVisitorId, CAST(timezone('UTC', max(p_start)) AS DATE) AS last_purchase, count(*) AS purchases,
+         CAST(sum(coalesce(p_revenue, 0)) AS BIGINT) AS revenue
+  FROM graded WHERE row_quality = 'CLEAN' AND p_transactions > 0 GROUP BY 1
+)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS value_score
+FROM buyers
+"""
+
+KPI_ANOMALIES_SQL = "WITH" + GRADED_RAW_CTE + r""",
+daily AS (
+  SELECT CAST(timezone('UTC', p_start) AS DATE) AS date, channelGrouping, count(DISTINCT visitId) AS sessions,
+         coalesce(sum(p_transactions), 0) AS transactions, coalesce(sum(p_revenue), 0) AS revenue
+  FROM graded WHERE row_quality = 'CLEAN' GROUP BY 1, 2
+),
+bounds AS (SELECT min(date) AS earliest, max(date) AS latest FROM daily),
+wanted AS (
+  SELECT DISTINCT CAST(date + CAST(o AS INTEGER) AS DATE) AS date, channelGrouping FROM daily, range(29) AS r(o), bounds
+  WHERE date + CAST(o AS INTEGER) BETWEEN earliest + 28 AND latest
+),
+melted AS (
+  SELECT date, channelGrouping, unnest(['sessions', 'transactions', 'revenue']) AS measure,
+         unnest([CAST(sessions AS HUGEINT), transactions, revenue]) AS value FROM daily
+),
+history AS (
+  SELECT w.date, w.channelGrouping, n.measure, coalesce(sum(m.value) FILTER (WHERE m.date = w.date), 0) AS value,
+         coalesce(sum(m.value) FILTER (WHERE m.date < w.date), 0) AS total,
+         coalesce(sum(m.value * m.value) FILTER (WHERE m.date < w.date), 0) AS squares
+  FROM wanted w CROSS JOIN (SELECT unnest(['sessions', 'transactions', 'revenue']) AS measure) n
+  LEFT JOIN melted m ON m.channelGrouping IS NOT DISTINCT FROM w.channelGrouping AND m.measure = n.measure AND m.date BETWEEN w.date - 28 AND w.date
+  GROUP BY 1, 2, 3
+),
+judged AS (
+  SELECT date, channelGrouping, measure, CAST(value AS BIGINT) AS value, total / 28 AS expected,
+         (28 * value - total) / nullif(sqrt(CAST(28 * squares - total * total AS DOUBLE)), 0) AS deviation, 28 * value <> total AS differs
+  FROM history
+)
+SELECT date, channelGrouping, measure, value, expected, deviation, coalesce(abs(deviation) > 3, differs) AS is_anomaly FROM judged
+"""

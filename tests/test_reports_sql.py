@@ -51,6 +51,9 @@ CASES = [
     (reports.geo_kpis, reports_sql.GEO_KPIS_SQL),
     (reports.visitor_retention_table, reports_sql.VISITOR_RETENTION_SQL),
     (reports.revenue_attribution, reports_sql.REVENUE_ATTRIBUTION_SQL),
+    (reports.active_users_table, reports_sql.ACTIVE_USERS_SQL),
+    (reports.visitor_segments_table, reports_sql.VISITOR_SEGMENTS_SQL),
+    (reports.kpi_anomalies_table, reports_sql.KPI_ANOMALIES_SQL),
 ]
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlake.operators.sessions import validate_sessions
-from sessionlake.operators.visitors import attribute_purchases, visitor_retention
+from sessionlake.operators.visitors import active_users, attribute_purchases, visitor_retention
 
 RAW = "fullVisitorId string, visitId string, visitNumber string, visitStartTime string, device string, totals string, trafficSource string"
 
@@ -27,6 +27,24 @@ def test_retention_by_hand(spark):
     assert visitor_retention(silver.where("false")).count() == 0
 
 
+def test_active_users_equal_a_count_over_each_period(spark):
+    rng = random.Random(2)
+    first = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    seen = [(f"v{rng.randrange(12)}", rng.choice([0, 1, 2, 3, 9, 10, 40, 41])) for _ in range(60)]
+    rows = [(who, first + dt.timedelta(days=day, hours=rng.randrange(24)), "CLEAN") for who, day in seen]
+    rows += [(None, first, "CLEAN"), ("v1", None, "CLEAN"), ("v1", first + dt.timedelta(days=60), "FAIL")]
+    silver = spark.createDataFrame(rows, "fullVisitorId string, visitStartTime_ts timestamp, row_quality string")
+    expected = {}
+    for day in range(42):
+        counts = tuple(len({who for who, on in seen if day - period < on <= day}) for period in (1, 5))
+        if counts[1]:
+            expected[first.date() + dt.timedelta(days=day)] = counts
+    found = active_users(silver, periods=(1, 5))
+    assert found.columns == ["date", "users_1d", "users_5d"]
+    assert {row.date: tuple(row)[1:] for row in found.collect()} == expected
+    assert active_users(silver.where("false")).count() == 0
+
+
 def _session(visitor, day, visit_id, source, medium=None, bought=0):
     totals = {"hits": 1, "pageviews": 1} | ({"transactions": bought, "transactionRevenue": 10 * bought} if bought else {})
     traffic = None if source is None else json.dumps({"source": source, "medium": medium})
