@@ -4,30 +4,18 @@ Bronze and silver are Parquet tables partitioned by directory, bronze by landing
 and landing day. Only partitions that hold a requested visitor are written anew; a large table with few requests
 keeps most of its files. The gold tables are then built again from the silver that remains.
 
-An erasure has a name and a state folder of its own, and can be stopped at any moment. For each table the rows that
-stay are first written beside it. From then on the partitions can be replaced from that copy as often as needed, so
-running the erasure again completes it without losing or repeating a row. In the end the copies and the list of
-visitors are overwritten with empty tables.
+An erasure is a rewrite with a name and a state folder of its own, and can be stopped at any moment; running it again
+completes it. In the end the copied rows and the list of visitors are overwritten with empty tables.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlake.sources.storage import Ledger
-
-
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A Parquet table and the columns that name its directories, outermost first."""
-
-    path: str
-    partition_by: Sequence[str]
+from sessionlake.plans.rewrites import PartitionedTable, PartitionRewrite, partition_text
 
 
 def same_visitor(column: str = "fullVisitorId") -> Column:
@@ -35,24 +23,9 @@ def same_visitor(column: str = "fullVisitorId") -> Column:
     return F.trim(F.col(column))
 
 
-def _partition(columns: Sequence[str]) -> Column:
-    # Made of partition columns alone, so that Spark leaves other directories out of a scan.
-    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in columns])
-
-
-class VisitorErasure:
+class VisitorErasure(PartitionRewrite):
     """One request to forget some visitors, carried out once."""
 
-    def __init__(self, spark: SparkSession, state_path: str, name: str):
-        self.spark = spark
-        self.path = f"{state_path.rstrip('/')}/{name}"
-        self.ledger = Ledger(spark, f"{self.path}/_steps")
-
-    def _once(self, step: str, work: Callable[[], None]) -> None:
-        if step not in self.ledger.keys("step"):
-            work()
-            self.ledger.record("step", step)
-
     def run(self, visitors: DataFrame, tables: Mapping[str, PartitionedTable], publish: Callable[[], None]) -> None:
         """Erase the visitors in the first column of ``visitors`` from every table, then ``publish`` what is built from them.
 
@@ -73,37 +46,9 @@ class VisitorErasure:
             self._empty(f"{self.path}/{folder}")
         self.ledger.record("step", "done")
 
-    def _empty(self, folder: str) -> None:
-        schema = self.spark.read.parquet(folder).schema
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
-
-    def touched(self, name: str) -> list[str]:
-        """The partitions of a table that held a requested visitor, such as ``landing_date=2024-03-01``."""
-        return [row.partition for row in self.spark.read.schema("partition string").json(f"{self.path}/{name}/touched").collect()]
-
     def _copy_rest(self, name: str, table: PartitionedTable, requested: DataFrame) -> None:
-        """Write down which partitions hold a requested visitor, and the rows of those partitions that stay."""
-        rows = self.spark.read.parquet(table.path)
+        """Copy the rows that stay in partitions that hold a requested visitor."""
         asked = same_visitor() == F.col("visitor")
-        held = rows.join(requested, asked, "left_semi").select(_partition(table.partition_by).alias("partition")).distinct()
-        held.coalesce(1).write.mode("overwrite").json(f"{self.path}/{name}/touched")
-        partitions = self.touched(name)  # one short text for each directory
-        rest = rows.where(_partition(table.partition_by).isin(partitions)).join(requested, asked, "left_anti")
-        # Few large files for each directory, whatever order the join leaves the rows in.
-        rest.hint("rebalance", *table.partition_by).write.mode("overwrite").parquet(f"{self.path}/{name}/rest")
-
-    def _replace(self, name: str, table: PartitionedTable) -> None:
-        """Put the rows that stay in place of the partitions that held a requested visitor."""
-        partitions = self.touched(name)
-        if not partitions:
-            return
-        rest = self.spark.read.parquet(f"{self.path}/{name}/rest")
-        rest.hint("rebalance", *table.partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(*table.partition_by).parquet(table.path)
-        # A partition of which nothing stays is not part of that write, so its files are replaced by an empty one.
-        filled = {row.partition for row in rest.select(_partition(table.partition_by).alias("partition")).distinct().collect()}
-        nothing = self.spark.createDataFrame([], rest.drop(*table.partition_by).schema).coalesce(1)
-        for partition in sorted(set(partitions) - filled):
-            if not re.fullmatch(r"(/?\w+=[\w.-]+)+", partition):
-                raise ValueError(f"cannot tell the directory of partition {partition!r}")
-            nothing.write.mode("overwrite").parquet(f"{table.path.rstrip('/')}/{partition}")
+        held = self.spark.read.parquet(table.path).join(requested, asked, "left_semi")
+        touched = held.select(partition_text(table.partition_by).alias("partition"))
+        self._copy(name, table, touched, lambda rows: rows.join(requested, asked, "left_anti"))

@@ -562,3 +562,18 @@ judged AS (
 )
 SELECT date, channelGrouping, measure, value, expected, deviation, coalesce(abs(deviation) > 3, differs) AS is_anomaly FROM judged
 """
+
+REPAIRED_SESSIONS_SQL = "WITH" + GRADED_RAW_CTE + r""",
+found AS (
+  SELECT *, CASE WHEN row_quality <> 'FAIL' THEN p_start ELSE date_trunc('day', coalesce(
+    p_start,
+    CASE WHEN regexp_full_match(visitStartTime, '[0-9]{9,11}') THEN to_timestamp(CAST(visitStartTime AS BIGINT)) END,
+    CASE WHEN regexp_full_match(visitStartTime, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN timezone('UTC', try_strptime(visitStartTime, '%Y-%m-%d')) END,
+    CASE WHEN p_visit_id BETWEEN 100000000 AND 99999999999 THEN to_timestamp(p_visit_id) END)) END AS found_start
+  FROM graded
+)
+SELECT fullVisitorId, visitId, visitNumber, visitStartTime, source_file, landed_at, found_start AS visitStartTime_ts,
+       CASE WHEN f_visitor IS false OR f_visit_id IS false OR f_visit_number IS false OR found_start IS NULL THEN 'FAIL'
+            WHEN f_transactions IS false OR f_bounces IS false THEN 'WARN' ELSE 'CLEAN' END AS row_quality
+FROM found
+"""

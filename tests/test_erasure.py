@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlake.operators.sessions import validate_sessions
-from sessionlake.plans.erasure import PartitionedTable, VisitorErasure
+from sessionlake.plans.erasure import VisitorErasure
+from sessionlake.plans.rewrites import PartitionedTable
 from sessionlake.plans.stages import GOLD_BUILDERS, gold_stage
 from tests.conftest import spark_rows
 
