@@ -32,6 +32,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, on whatever storage it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job made itself, on whatever storage it lies."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -52,19 +58,17 @@ class Ledger:
 
     Entries are written by Spark as small JSON files, so the ledger lives on
     the same storage as the tables it describes. It holds one row per unit
-    of work, so reading it whole is cheap.
+    of work, so reading it whole is cheap. Opening it writes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        # Appending nothing creates the ledger folder if it is missing and
-        # leaves an existing one unchanged.
-        spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]) \
-            .coalesce(1).write.mode("append").json(path)
 
     def entries(self, kind: str | None = None) -> list[Row]:
-        """All recorded entries, optionally of one kind, oldest first."""
+        """All recorded entries, optionally of one kind, oldest first; none before the first is recorded."""
+        if not folder_exists(self.spark, self.path):
+            return []
         df = self.spark.read.schema(LEDGER_SCHEMA).json(self.path)
         if kind is not None:
             df = df.where(df.kind == kind)
@@ -93,11 +97,3 @@ class Ledger:
             F.lit(now).alias("recorded_at"),
         )
         entries.coalesce(1).write.mode("append").json(self.path)
-
-
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
-    """Create an empty Parquet table at ``path`` unless one exists; an existing table is left unchanged."""
-    writer = spark.createDataFrame([], schema).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

@@ -1,24 +1,17 @@
 """Daily session KPIs kept current from the raw session stream.
 
-Two streaming queries read the same landing folder and keep their state in
-Spark's checkpointed state store, which is partitioned by key across the
-cluster:
-
-``counts``  deduplicates (day, visit id) and (day, visitor id) pairs and
-            counts them per day: the exact distinct sessions and users.
-``sums``    a plain streaming aggregation per day: bounced rows, rows with a
-            visit id, pageviews, transactions and revenue.
-
-No watermark is set, so nothing is dropped for lateness: a session landing
-weeks late updates the row of its own start day. The state of ``counts``
-holds every distinct pair, as exact distinct counting requires; use the
-RocksDB state store provider when it outgrows executor memory.
-
-Each query emits its whole per-day result after every micro-batch (one row
-per day, a size bounded by the calendar) and writes it, tagged with the
-batch id, into one of two alternating slot folders. Readers take the slot
-with the newest batch, so a batch replayed after a failure rewrites its own
-slot and storage never grows with the number of batches.
+One streaming query reads the landing folder and keeps its state in Spark's checkpointed state store, which is
+partitioned by key across the cluster. It counts each (day, visit id) and (day, visitor id) pair once, which makes the
+exact distinct sessions and users, and sums pageviews, bounces, transactions and revenue per day.
+
+No watermark is set, so nothing is dropped for lateness: a session landing weeks late updates the row of its own start
+day. The state holds every distinct pair, as exact distinct counting requires; use the RocksDB state store provider when
+it outgrows executor memory.
+
+After every micro-batch the whole per-day result (one row per day, a size bounded by the calendar) is written as one file,
+tagged with the batch id, into one of two alternating slot folders. Readers take the slot with the newest batch. So counts
+and sums always come from the same batch, a batch replayed after a failure rewrites its own slot, and storage never grows
+with the number of batches.
 """
 
 from __future__ import annotations
@@ -32,30 +25,36 @@ from sessionlake.functions.measures import bounced_rows, sessions_with_visit_id,
 from sessionlake.functions.parsing import utc_date
 from sessionlake.operators.marts import clean_sessions
 from sessionlake.operators.sessions import validate_sessions
-from sessionlake.sources.storage import ensure_table
+from sessionlake.sources.storage import folder_exists
 
 KPI_COLUMNS = ("date", "total_sessions", "total_users", "total_pageviews", "bounce_rate", "transactions", "revenue")
 
+#: Tasks over which the sessions of one visitor and day are spread before they are counted once.
+SPREAD = 16
 
-def _clean_by_day(stream: DataFrame) -> DataFrame:
-    return clean_sessions(validate_sessions(stream)).withColumn("date", utc_date(F.col("visitStartTime_ts")))
+_VISIT, _VISITOR = "visit", "visitor"
 
 
-def distinct_counts_by_day(clean: DataFrame) -> DataFrame:
-    """Per day, distinct visit-id and visitor texts, through a deduplication of (day, kind, value)."""
-    pairs = clean.select("date", F.inline(F.array(
-        F.struct(F.lit("visit").alias("kind"), F.col("visitId").alias("value")),
-        F.struct(F.lit("visitor").alias("kind"), F.col("fullVisitorId").alias("value")),
+def distinct_pairs(clean: DataFrame) -> DataFrame:
+    """Each (day, visit id) and (day, visitor id) once, as ``date``, ``kind`` and ``value``.
+
+    Repeats are dropped twice: first within one of ``SPREAD`` shares of a pair's rows, then over all. A crawler with a
+    third of the stream so reaches a single task with one row per share only.
+    """
+    pairs = clean.select("date", F.pmod(F.xxhash64("fullVisitorId", "visitId", "landed_at"), F.lit(SPREAD)).alias("share"), F.inline(F.array(
+        F.struct(F.lit(_VISIT).alias("kind"), F.col("visitId").alias("value")),
+        F.struct(F.lit(_VISITOR).alias("kind"), F.col("fullVisitorId").alias("value")),
     ))).where(F.col("value").isNotNull())
-    return pairs.dropDuplicates(["date", "kind", "value"]).groupBy("date").agg(
-        F.count_if(F.col("kind") == "visit").alias("total_sessions"),
-        F.count_if(F.col("kind") == "visitor").alias("total_users"),
-    )
+    return pairs.dropDuplicates(["date", "kind", "value", "share"]).drop("share").dropDuplicates(["date", "kind", "value"])
 
 
-def sums_by_day(clean: DataFrame) -> DataFrame:
-    """Per day, the additive measures of the KPI row."""
-    return clean.groupBy("date").agg(
+def kpi_parts_by_day(stream: DataFrame) -> DataFrame:
+    """Per start day of the ``CLEAN`` sessions, the counts and sums that make its KPI row."""
+    clean = clean_sessions(validate_sessions(stream)).withColumn("date", utc_date(F.col("visitStartTime_ts")))
+    rows = clean.select("date", "visitId", "totals_parsed")
+    return rows.unionByName(distinct_pairs(clean), allowMissingColumns=True).groupBy("date").agg(
+        F.count_if(F.col("kind") == _VISIT).alias("total_sessions"),
+        F.count_if(F.col("kind") == _VISITOR).alias("total_users"),
         bounced_rows().alias("bounced"),
         sessions_with_visit_id().alias("with_visit_id"),
         total_of("pageviews").alias("total_pageviews"),
@@ -64,86 +63,44 @@ def sums_by_day(clean: DataFrame) -> DataFrame:
     )
 
 
-class SlotTable:
-    """A small table rewritten whole after every micro-batch, in two alternating slots."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        # Appending nothing creates the first slot if it is missing and leaves
-        # an existing one unchanged, so reads never meet a missing folder.
-        ensure_table(spark, f"{self.path}/slot=0", self._stored_schema())
-
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{self.path}/slot={batch_id % 2}"))
-
-    def read(self) -> DataFrame:
-        """The rows of the newest complete batch (empty before the first)."""
-        rows = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        newest = rows.agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(newest, "batch_id").select(*self.schema.fieldNames())
-
-
-_COUNTS_SCHEMA = T.StructType([
-    T.StructField("date", T.DateType()),
-    T.StructField("total_sessions", T.LongType()),
-    T.StructField("total_users", T.LongType()),
-])
-
-_SUMS_SCHEMA = T.StructType([
-    T.StructField("date", T.DateType()),
-    T.StructField("bounced", T.LongType()),
-    T.StructField("with_visit_id", T.LongType()),
-    T.StructField("total_pageviews", T.LongType()),
-    T.StructField("transactions", T.LongType()),
-    T.StructField("revenue", T.LongType()),
-])
+_PARTS_SCHEMA = T.StructType([T.StructField("date", T.DateType())] + [T.StructField(name, T.LongType()) for name in (
+    "total_sessions", "total_users", "bounced", "with_visit_id", "total_pageviews", "transactions", "revenue", "batch_id")])
 
 
 class DailyKpiState:
-    """The per-day outputs of the two KPI queries and the KPI rows made from them."""
+    """What the stream has published, and the KPI rows made from it. Opening it writes nothing."""
 
     def __init__(self, spark: SparkSession, state_path: str):
         self.spark = spark
-        self.counts = SlotTable(spark, f"{state_path.rstrip('/')}/counts", _COUNTS_SCHEMA)
-        self.sums = SlotTable(spark, f"{state_path.rstrip('/')}/sums", _SUMS_SCHEMA)
+        self.path = state_path.rstrip("/")
+
+    def write_batch(self, parts: DataFrame, batch_id: int) -> None:
+        """Publish the result after a micro-batch; its single file appears as a whole or not at all."""
+        (parts.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(1)
+         .write.mode("overwrite").parquet(f"{self.path}/slot={batch_id % 2}"))
 
     def kpis(self) -> DataFrame:
-        """The current KPI row of every day seen so far (both sides hold one row per day)."""
-        joined = self.sums.read().join(self.counts.read(), "date", "left")
-        return joined.select(
-            F.col("date"),
-            F.coalesce(F.col("total_sessions"), F.lit(0).cast("long")).alias("total_sessions"),
-            F.coalesce(F.col("total_users"), F.lit(0).cast("long")).alias("total_users"),
-            F.col("total_pageviews"),
-            F.round(F.try_divide(F.col("bounced"), F.col("with_visit_id")), 4).alias("bounce_rate"),
-            F.col("transactions"),
-            F.col("revenue"),
-        )
-
-
-def start_daily_kpi_streams(spark: SparkSession, landing_path: str, state_path: str, checkpoint_path: str,
-                            schema: T.StructType, source_format: str = "parquet",
-                            max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> list[StreamingQuery]:
-    """Start the two queries keeping the daily KPIs of ``landing_path`` current; read them with
-    :meth:`DailyKpiState.kpis`."""
-    state = DailyKpiState(spark, state_path)
-    queries = []
-    for name, build, table in (("counts", distinct_counts_by_day, state.counts),
-                               ("sums", sums_by_day, state.sums)):
-        reader = spark.readStream.schema(schema).format(source_format)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        writer = (build(_clean_by_day(reader.load(landing_path))).writeStream
-                  .outputMode("complete")
-                  .foreachBatch(table.write_batch)
-                  .option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries
+        """The current KPI row of every day seen so far; no rows before the first batch."""
+        if folder_exists(self.spark, self.path):
+            rows = self.spark.read.schema(_PARTS_SCHEMA).parquet(self.path)
+        else:
+            rows = self.spark.createDataFrame([], _PARTS_SCHEMA)
+        newest = rows.agg(F.max("batch_id").alias("batch_id"))
+        rate = F.round(F.try_divide(F.col("bounced"), F.col("with_visit_id")), 4)
+        return rows.join(newest, "batch_id").withColumn("bounce_rate", rate).select(*KPI_COLUMNS)
+
+
+def start_daily_kpi_stream(spark: SparkSession, landing_path: str, state_path: str, checkpoint_path: str,
+                           schema: T.StructType, source_format: str = "parquet",
+                           max_files_per_trigger: int | None = None,
+                           available_now: bool = True) -> StreamingQuery:
+    """Start the query keeping the daily KPIs of ``landing_path`` current; read them with :meth:`DailyKpiState.kpis`."""
+    reader = spark.readStream.schema(schema).format(source_format)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    writer = (kpi_parts_by_day(reader.load(landing_path)).writeStream
+              .outputMode("complete")
+              .foreachBatch(DailyKpiState(spark, state_path).write_batch)
+              .option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from sessionlake.functions.parsing import utc_date
 from sessionlake.operators import marts
 from sessionlake.operators.sessions import validate_sessions
 from sessionlake.sources.landing import landing_days
-from sessionlake.streaming.kpis import KPI_COLUMNS, DailyKpiState, start_daily_kpi_streams
+from sessionlake.streaming.kpis import KPI_COLUMNS, DailyKpiState, distinct_pairs, start_daily_kpi_stream
 from sessionlake.streaming.silver import start_silver_stream
 
 SILVER_COLUMNS = ("fullVisitorId", "visitId", "visitNumber", "visitStartTime", "source_file", "landed_at",
@@ -50,12 +52,13 @@ def test_kpi_stream_equals_batch_kpis_and_late_rows_update_their_day(spark, scra
     days = landing_days(raw)
     landing, state, checkpoint = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/checkpoint"
     _land(raw, landing, days[: len(days) // 2])
-    for query in start_daily_kpi_streams(spark, landing, state, checkpoint, raw.schema, max_files_per_trigger=20):
-        query.awaitTermination()
+    query = start_daily_kpi_stream(spark, landing, state, checkpoint, raw.schema, max_files_per_trigger=20)
+    query.awaitTermination()
+    # A busy visitor's sessions meet in shares first, so repeats are dropped in two steps.
+    assert [operator.operatorName for operator in query.lastProgress.stateOperators].count("dedupe") == 2
     early = {r.date: r.total_sessions for r in DailyKpiState(spark, state).kpis().collect()}
     _land(raw, landing, days[len(days) // 2:])
-    for query in start_daily_kpi_streams(spark, landing, state, checkpoint, raw.schema, max_files_per_trigger=20):
-        query.awaitTermination()
+    start_daily_kpi_stream(spark, landing, state, checkpoint, raw.schema, max_files_per_trigger=20).awaitTermination()
     streamed = DailyKpiState(spark, state).kpis()
     batch = marts.daily_kpis(validate_sessions(raw)).select(*KPI_COLUMNS)
     assert _multiset(streamed) == _multiset(batch)
@@ -63,12 +66,22 @@ def test_kpi_stream_equals_batch_kpis_and_late_rows_update_their_day(spark, scra
     assert any(final[day] > count for day, count in early.items()), "late rows should update earlier days"
 
 
-def test_replaying_a_micro_batch_rewrites_only_its_own_slot(spark, scratch):
+def test_readers_see_one_batch_as_a_whole(spark, scratch):
     state = DailyKpiState(spark, f"{scratch}/state")
-    assert state.kpis().count() == 0
-    schema = "date date, total_sessions long, total_users long"
+    assert state.kpis().count() == 0 and not os.path.exists(f"{scratch}/state")
+    schema = ("date date, total_sessions long, total_users long, bounced long, with_visit_id long, "
+              "total_pageviews long, transactions long, revenue long")
     day = dt.date(2024, 3, 1)
-    state.counts.write_batch(spark.createDataFrame([(day, 3, 2)], schema), 0)
-    state.counts.write_batch(spark.createDataFrame([(day, 5, 4)], schema), 1)
-    state.counts.write_batch(spark.createDataFrame([(day, 5, 4)], schema), 1)
-    assert [tuple(r) for r in state.counts.read().collect()] == [(day, 5, 4)]
+    batches = [spark.createDataFrame([(day, n, n, 1, 2 * n, n, n, n)], schema) for n in (1, 2, 4)]
+    for batch_id, n in ((0, 1), (1, 2), (1, 2), (2, 4)):  # the second batch is replayed
+        state.write_batch(batches[batch_id], batch_id)
+        assert [tuple(r) for r in state.kpis().collect()] == [(day, n, n, n, 1 / (2 * n), n, n)]
+    assert len(glob.glob(f"{scratch}/state/slot=*/*.parquet")) == 2
+
+
+def test_a_busy_visitor_is_counted_once(spark):
+    sessions = spark.range(2000).select(
+        F.lit(dt.date(2024, 3, 1)).alias("date"), F.lit("crawler").alias("fullVisitorId"), (F.col("id") % 500).cast("string").alias("visitId"),
+        F.timestamp_seconds("id").alias("landed_at"))
+    found = distinct_pairs(sessions).groupBy("kind").count()
+    assert {row["kind"]: row["count"] for row in found.collect()} == {"visit": 500, "visitor": 1}
