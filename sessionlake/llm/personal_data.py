@@ -10,23 +10,35 @@ from sessionlake.llm.storage import materialize, with_results
 #: Titles that announce a person's name and tell the gender that the name shows.
 MALE_TITLES = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа", "госпожа")
+#: Titles that announce a name of either gender.
+OTHER_TITLES = ("Dr", "Doctor", "Prof", "Professor")
 #: Syllables of made-up names by script.
 SYLLABLES = {"latin": ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "we", "zi", "lu"),
              "cyrillic": ("ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ва", "же", "зи", "лу")}
 #: Letters that replace letters, by script.
 LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзийклмнопрстуфхцчшщэюя", "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 
-SECRET = r"(?i:(?<![\p{L}\p{N}])(?:token|secret(?:[_-]?key)?|password|passwd|pwd|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)"
-TITLE = rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\s"
+#: What announces a secret: its key, or the word "Bearer" before a token of 16 characters or more with a digit.
+SECRET = (r"(?i:(?<![\p{L}\p{N}])(?:(?:token|secret(?:[_-]?key)?|password|passphrase|passwd|pwd|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
+          r"|bearer\s{1,3}(?=[\w.~+/-]{16})(?=[^\s\d]{0,64}\d)))")
+TITLE = rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.?\s"
 #: One capitalised word of a name, without a possessive ending, and what may stand before it: initials and particles.
 WORD = r"\p{Lu}(?:['’]\p{L}{3,}+|\p{L}++)"
 BEFORE = r"(?:(?:\p{Lu}\.|van|von|de|der|den|da|di|del|la|du|bin|al|el)\s){0,3}+"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: An IPv6 address in full or with one gap; one with a gap must start like a public or local address, as a::b may be code.
+GROUP = "[0-9A-Fa-f]{1,4}"
+ADDRESS6 = rf"(?<![\p{{L}}\p{{N}}:])(?:(?:{GROUP}:){{7}}{GROUP}|(?=[23fF][0-9A-Fa-f]{{3}}:)(?:{GROUP}:){{1,6}}(?::{GROUP}){{1,6}})(?![\p{{L}}\p{{N}}:])"
+#: The id of a cloud access key, which is found without a word that announces it.
+KEY_ID = r"(?<![\p{L}\p{N}])A[KS]IA[A-Z2-7]{16}(?![\p{L}\p{N}])"
 #: What counts as personal data or a secret. Every repeated part is possessive or short, so long texts take linear time.
 ENTITY = "|".join((
     rf"{SECRET}[\p{{L}}\p{{N}}_./+~-]{{4,}}+",
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,8}",
     rf"(?<![\p{{N}}.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
+    ADDRESS6,
+    KEY_ID,
+    r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\b\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",
     r"(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     r"(?<!\d)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?!\d)",
@@ -48,7 +60,7 @@ def _joined(parts: Column, between: Column) -> Column:
 
 def _same_letters(text: Column, seed: Column) -> Column:
     """Every digit and letter replaced by one of the same kind, script and case; hexadecimal text stays so."""
-    hexadecimal = text.rlike("^[0-9a-fA-F]+$")
+    hexadecimal = text.rlike("^[0-9a-fA-F:]+$")
 
     def other(char, at):
         low = F.lower(char)
@@ -94,8 +106,9 @@ def _parts(entity: Column) -> dict[str, Column]:
     lead = F.regexp_extract(entity, LEAD, 0)
     value = F.substring(entity, F.length(lead) + 1, F.length(entity))
     digits = F.regexp_replace(value, r"\D", "")
-    kind = F.when(lead.rlike(f"^{SECRET}"), "secret").when(lead != "", "name").when(F.contains(value, F.lit("@")), "email") \
-        .when(value.rlike(rf"^(?:{OCTET}\.){{3}}{OCTET}$"), "address").when(value.rlike(r"^[+(]|^\d{3}[.-]\d{3}[ .-]"), "phone").otherwise("number")
+    kind = F.when(lead.rlike(f"^{TITLE}"), "name").when((lead != "") | value.rlike(f"^{KEY_ID}$"), "secret").when(F.contains(value, F.lit("@")), "email") \
+        .when(value.rlike(rf"^(?:{OCTET}\.){{3}}{OCTET}$"), "address") \
+        .when(value.rlike(f"^{ADDRESS6}$"), "address6").when(value.rlike(r"^[+(]|^\d{3}[.-]\d{3}[ .-]"), "phone").otherwise("number")
     core = F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "number", digits).otherwise(F.lower(value))
     return {"lead": lead, "value": value, "kind": kind, "core": core}
 
@@ -115,6 +128,7 @@ def _stand_in(part: dict[str, Column], attempt: Column, key: str) -> Column:
     return F.when(kind == "secret", F.concat(_same_letters(value, seed), longer)) \
         .when(kind == "email", F.concat(_same_letters(user, seed), longer, F.lit("@"), _same_letters(site, known_site), F.lit("example"))) \
         .when(kind == "address", F.concat_ws(".", *[F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(256)).cast("string") for i in range(4)])) \
+        .when(kind == "address6", _same_letters(value, seed)) \
         .when(kind == "name", _name(value, part["lead"], seed_of)) \
         .otherwise(_same_layout(value, seed, F.when(kind == "phone", 10).otherwise(99)))
 
@@ -139,8 +153,9 @@ def _later_attempts(things: DataFrame, key: str) -> DataFrame:
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
-    """Documents whose texts hold stand-ins for e-mail and network addresses, phone, card and social
-    security numbers, secrets that follow their key (``token = ...``, ``"client_secret": "..."``), and names that follow a title.
+    """Documents whose texts hold stand-ins for e-mail and network addresses, phone, card, bank account and social
+    security numbers, secrets that follow their key (``token = ...``, ``"client_secret": "..."``) or the word ``Bearer``, ids of
+    cloud access keys, and names that follow a title.
     The words of such a name are replaced wherever else they stand capitalised in the same document.
 
     A stand-in has the type, format, case and script of what it replaces, and names keep the gender of
