@@ -41,7 +41,7 @@ def drop_repeated_lines(documents: DataFrame, min_docs: int = 3, min_chars: int
     Rows are documents even where they repeat a ``doc_id``; if the largest one repeats, its lines stay
     in all its rows. A NULL ``doc_id`` counts as the smallest.
 
-    Two Bloom filters over all lines find the suspects (:mod:`~sessionlake.llm.repeat_filter`). Only those
+    A Bloom filter of repeated lines finds the suspects (:mod:`~sessionlake.llm.repeat_filter`). Only those
     are shuffled, under a 128-bit digest of the key, to count their documents.
     """
     def hashes_of(batch):

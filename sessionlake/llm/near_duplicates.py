@@ -188,7 +188,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         meetings.join(first.select("doc_id", "marks", "n_shingles"), "doc_id").repartition("meeting")
         .sortWithinPartitions("meeting").mapInArrow(_plausible, "meeting long, doc_id long"), "plausible")
 
-    wanted = seen_again(plausible.select("doc_id"), lambda batch: [mix(batch["doc_id"].to_numpy().view(np.uint64))] * 2, 24)
+    wanted = seen_again(plausible.select("doc_id"), lambda batch: [mix(batch["doc_id"].to_numpy().view(np.uint64))] * 2)
 
     def full_sets(batches):
         for batch in batches:

@@ -15,8 +15,6 @@ from sessionlake.llm.text_cuts import covered, cut_spans, document_keys
 WINDOW = 13
 #: Words of the run that stands for a window: the one with the least hash of those within it.
 ANCHOR = 8
-#: A filter of 32 MB.
-FILTER_LOG2 = 28
 
 
 def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,7 +125,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     where paths branch, are joined one by one, and lead back to each source by its place in the document.
     """
     texts = documents.select(*[c.alias(n) for n, c in document_keys().items()], "text")
-    repeated = seen_again(texts.select("text"), _anchors, FILTER_LOG2)
+    repeated = seen_again(texts.select("text"), _anchors)
     whole = materialize(texts.mapInArrow(
         _paths(repeated), "of_id long, of_text long, start int, size int, key_a long, key_b long, windows binary"), "whole-paths")
     distinct = materialize(whole.groupBy("key_a", "key_b").agg(
@@ -135,7 +133,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     paths = materialize(whole.drop("windows"), "paths")
     discard(whole)
 
-    branching = seen_again(distinct.select("windows"), _stored, FILTER_LOG2)
+    branching = seen_again(distinct.select("windows"), _stored)
     edges = materialize(distinct.mapInArrow(_edges(branching), "key_a long, key_b long, first_id long, place int, window long"), "edges")
     lowest = edges.groupBy("window").agg(F.min("first_id").alias("lowest"), F.max("first_id").alias("highest")).where("lowest < highest")
     parts = materialize(edges.join(lowest, "window").where("lowest < first_id")
