@@ -64,6 +64,15 @@ def test_other_formats_round_trip(spark, scratch, format):
     assert frame.exceptAll(back).count() == 0 and back.exceptAll(frame).count() == 0
 
 
+@pytest.mark.parametrize("format", ["csv", "json"])
+def test_text_files_are_compressed(spark, scratch, format):
+    rows = spark.range(0, 20_000, 1, 1).select(F.concat(F.lit('{"browser":"Chrome","language":"'), "id", F.lit('"}')).alias("device"))
+    write_table(rows, f"{scratch}/text", format)
+    size = sum(os.path.getsize(f"{scratch}/text/{name}") for name in os.listdir(f"{scratch}/text"))
+    assert size < 20_000 * 36 / 4
+    assert read_table(spark, f"{scratch}/text", format, schema=rows.schema).exceptAll(rows).isEmpty()
+
+
 def test_unknown_formats_are_refused_before_reading(spark, scratch):
     for format in ("CSV", "Parquet", "avro", "delta", "text", ""):
         with pytest.raises(TableReadError, match="is not one of"):
