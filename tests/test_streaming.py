@@ -56,6 +56,8 @@ def test_kpi_stream_equals_batch_kpis_and_late_rows_update_their_day(spark, scra
     query.awaitTermination()
     # A busy visitor's sessions meet in shares first, so repeats are dropped in two steps.
     assert [operator.operatorName for operator in query.lastProgress.stateOperators].count("dedupe") == 2
+    # All pairs ever seen are kept, so they must not have to fit in memory.
+    assert all("rocksdbPutCount" in operator.customMetrics for operator in query.lastProgress.stateOperators)
     early = {r.date: r.total_sessions for r in DailyKpiState(spark, state).kpis().collect()}
     _land(raw, landing, days[len(days) // 2:])
     start_daily_kpi_stream(spark, landing, state, checkpoint, raw.schema, max_files_per_trigger=20).awaitTermination()
