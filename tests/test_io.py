@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sessionlake.functions.parsing import utc_text
@@ -73,6 +75,18 @@ def test_text_files_are_compressed(spark, scratch, format):
     assert read_table(spark, f"{scratch}/text", format, schema=rows.schema).exceptAll(rows).isEmpty()
 
 
+def test_few_directories_are_written_without_a_sort(spark, scratch):
+    def open_at_once(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"grade": ["CLEAN", "FAIL"], "open": [
+                int(TaskContext.get().getLocalProperty("spark.sql.maxConcurrentOutputFileWriters") or 0)] * 2})
+
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_table(spark.range(0, 1, 1, 1).mapInArrow(open_at_once, "grade string, open long"), f"{scratch}/table", partition_by="grade")
+    assert [row.open >= 3 for row in spark.read.parquet(f"{scratch}/table").collect()] == [True, True]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_unknown_formats_are_refused_before_reading(spark, scratch):
     for format in ("CSV", "Parquet", "avro", "delta", "text", ""):
         with pytest.raises(TableReadError, match="is not one of"):
