@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from sessionlake.functions.parsing import read_integer_text, utc_date
 from sessionlake.operators.upsert import SESSION_KEY, merge_latest, with_key, without_key
 from sessionlake.operators.visitors import monday_of
+from sessionlake.sources.io import open_directories
 from sessionlake.sources.storage import Ledger
 
 #: Visit ids beyond this many seconds (the year 2100) are no start times.
@@ -79,8 +80,9 @@ class CurrentSessionsTable:
             after = {part: 1 - slots.get(part, 1) for part in touched}
             merged = merge_latest(self._read({part: slots[part] for part in touched if part in slots}), keyed)
             slot = F.create_map(*[F.lit(x) for pair in after.items() for x in pair])[F.col("part")]
-            (merged.withColumn("part", start_week()).withColumn("slot", slot).hint("rebalance", "part")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("part", "slot").parquet(f"{self.path}/parts"))
+            with open_directories(self.spark):
+                (merged.withColumn("part", start_week()).withColumn("slot", slot).hint("rebalance", "part")
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("part", "slot").parquet(f"{self.path}/parts"))
         self.ledger.record_many("version", [f"{version}/{part}/{after[part]}" for part in touched] or [f"{version}//"], run_id=batch_name)
         return version

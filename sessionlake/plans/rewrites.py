@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlake.sources.io import open_directories
 from sessionlake.sources.storage import Ledger
 
 
@@ -65,8 +66,9 @@ class PartitionRewrite:
         if not partitions:
             return
         rest = self.spark.read.parquet(f"{self.path}/{name}/rest")
-        rest.hint("rebalance", *table.partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(*table.partition_by).parquet(table.path)
+        with open_directories(self.spark):
+            rest.hint("rebalance", *table.partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy(*table.partition_by).parquet(table.path)
         # A partition of which nothing stays is not part of that write, so its files are replaced by an empty one.
         filled = {row.partition for row in rest.select(partition_text(table.partition_by).alias("partition")).distinct().collect()}
         nothing = self.spark.createDataFrame([], rest.drop(*table.partition_by).schema).coalesce(1)
