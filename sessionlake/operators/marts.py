@@ -26,6 +26,7 @@ from sessionlake.functions.measures import (
 )
 from sessionlake.functions.parsing import TOTALS_FIELDS, parse_text_fields, utc_date
 from sessionlake.operators.quality import keep_grade
+from sessionlake.sources.io import TEXT_TIMESTAMP_FORMAT
 
 
 def clean_sessions(silver: DataFrame) -> DataFrame:
@@ -183,9 +184,12 @@ def exact_copy_report(raw: DataFrame) -> DataFrame:
 
     Identical rows share their source file, so each group of copies is
     counted in its own file; the grouping combines map-side, so one group
-    holding a large share of the rows costs one row per task.
+    holding a large share of the rows costs one row per task. Rows are compared
+    by their SHA-256 digest, which is a small part of a row to move.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    whole_row = F.to_json(F.struct(*[F.col(name) for name in raw.columns]), {"timestampFormat": TEXT_TIMESTAMP_FORMAT})
+    rows = raw.select("source_file", F.unhex(F.sha2(whole_row.cast("binary"), 256)).alias("digest"))
+    copies = rows.groupBy("source_file", "digest").agg(F.count(F.lit(1)).alias("occurrences"))
     return copies.groupBy("source_file").agg(
         F.sum("occurrences").alias("rows"),
         F.sum(F.col("occurrences") - 1).alias("copies"),

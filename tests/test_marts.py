@@ -155,3 +155,15 @@ def test_approximate_users_stay_within_five_percent(spark, medium_dir, job, grou
     assert keyed.keys() == exact.keys()
     for key, value in exact.items():
         assert abs(keyed[key] - value) <= 0.05 * value, key
+
+
+def test_copies_are_told_apart_by_every_column(spark):
+    day = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [("a", "b", "f", day), ("a", "b", "f", day), ("ab", "", "f", day), ("ab", None, "f", day),
+            (None, "ab", "f", day), ("a", "b", "f", day + dt.timedelta(microseconds=1)), ("a", "b", "g", day)]
+    raw = spark.createDataFrame(rows, "x string, y string, source_file string, landed_at timestamp")
+    report = marts.exact_copy_report(raw)
+    assert {tuple(row) for row in report.collect()} == {("f", 6, 1), ("g", 1, 0)}
+    # Rows are moved as digests, not whole.
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "sha2(" in plan and "hashpartitioning(x" not in plan
