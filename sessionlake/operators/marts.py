@@ -24,7 +24,7 @@ from sessionlake.functions.measures import (
     sessions_with_visit_id,
     total_of,
 )
-from sessionlake.functions.parsing import TOTALS_FIELDS, parse_text_fields, utc_date
+from sessionlake.functions.parsing import TOTALS_FIELDS, parse_text_fields, parse_totals_lenient, utc_date
 from sessionlake.operators.quality import keep_grade
 from sessionlake.sources.io import TEXT_TIMESTAMP_FORMAT
 
@@ -196,17 +196,17 @@ def exact_copy_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def restated_sessions(parsed: DataFrame) -> DataFrame:
+def restated_sessions(raw: DataFrame) -> DataFrame:
     """Sessions landed again in a restated file: first and latest landing and how the totals changed.
 
-    Expects raw sessions with ``totals_parsed`` added (64-bit lenient totals).
+    Totals are read as 64-bit lenient totals, and only those of the two landings compared.
     A session is a (visitor, visit id) key present in some file named
     ``sessions_restated_*``; its first and latest landings are the records
     with the smallest and greatest (landed_at, source_file, totals). A
     change is NULL when either side is unknown.
     """
-    keyed = parsed.where(F.col("fullVisitorId").isNotNull() & F.col("visitId").isNotNull())
-    order = [F.col("landed_at"), F.col("source_file"), F.col("totals"), F.col("totals_parsed")]
+    keyed = raw.where(F.col("fullVisitorId").isNotNull() & F.col("visitId").isNotNull())
+    order = [F.col("landed_at"), F.col("source_file"), F.col("totals")]
     per_key = keyed.groupBy("fullVisitorId", "visitId").agg(
         F.count(F.lit(1)).alias("landings"),
         F.count_if(F.col("source_file").startswith("sessions_restated_")).alias("restated"),
@@ -214,10 +214,11 @@ def restated_sessions(parsed: DataFrame) -> DataFrame:
         F.max(F.struct(*order)).alias("latest"),
     ).where((F.col("restated") > 0) & (F.col("landings") > 1))
     changes = [
-        (F.col(f"latest.totals_parsed.{field}") - F.col(f"first.totals_parsed.{field}")).alias(f"{field}_change")
+        (F.col(f"latest_totals.{field}") - F.col(f"first_totals.{field}")).alias(f"{field}_change")
         for field in ("hits", "pageviews", "transactions", "transactionRevenue")
     ]
-    return per_key.select(
+    totals = F.struct(*[parse_totals_lenient(F.col(f"{side}.totals")).alias(f"{side}_totals") for side in ("first", "latest")])
+    return per_key.select("*", F.inline(F.array(totals))).select(
         "fullVisitorId", "visitId", "landings",
         F.col("first.landed_at").alias("first_landed_at"),
         F.col("latest.landed_at").alias("latest_landed_at"),

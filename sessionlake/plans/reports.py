@@ -314,8 +314,7 @@ def exact_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restated_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions landed again in a restated file, with the change in their totals."""
-    raw = _raw_sessions(spark, tables_dir)
-    return marts.restated_sessions(raw.withColumn("totals_parsed", parse_totals_lenient(F.col("totals"))))
+    return marts.restated_sessions(_raw_sessions(spark, tables_dir))
 
 
 # --- the typed export, current sessions and whole-table checks --------------------------

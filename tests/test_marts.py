@@ -167,3 +167,14 @@ def test_copies_are_told_apart_by_every_column(spark):
     # Rows are moved as digests, not whole.
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "sha2(" in plan and "hashpartitioning(x" not in plan
+
+
+def test_restated_totals_are_read_after_the_landings_are_chosen(spark):
+    day = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [("v", "1", '{"hits":2}', "sessions_1.csv", day), ("v", "1", '{"hits":"5"}', "sessions_restated_1.csv", day + dt.timedelta(days=1)),
+            ("v", "2", '{"hits":2}', "sessions_1.csv", day)]
+    raw = spark.createDataFrame(rows, "fullVisitorId string, visitId string, totals string, source_file string, landed_at timestamp")
+    report = marts.restated_sessions(raw)
+    assert [(r.visitId, r.landings, r.hits_change, r.pageviews_change) for r in report.collect()] == [("1", 2, 3, None)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("from_json") < plan.index("Aggregate")
