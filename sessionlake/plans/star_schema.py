@@ -12,12 +12,15 @@ it had added and replaces its own facts. Run one load at a time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlake.functions.parsing import parse_text_fields, utc_date
 from sessionlake.operators.marts import clean_sessions
-from sessionlake.sources.storage import folder_exists
+from sessionlake.sources.io import read_table, write_table
+from sessionlake.sources.storage import folder_exists, remove_own_folder
 
 DIMENSIONS = {
     "device": ("browser", "operatingSystem", "deviceCategory"),
@@ -74,7 +77,16 @@ class StarSchema:
 
     def load(self, validated: DataFrame, name: str) -> None:
         """Add graded raw sessions under a name of their own; only ``CLEAN`` ones are kept, repeated rows included."""
-        rows = flat_sessions(validated)
+        incoming = f"{self.path}/incoming-{uuid.uuid4().hex}"
+        try:
+            # Read twice below; written down, the sessions are graded and their texts parsed once.
+            flat = flat_sessions(validated)
+            write_table(flat, incoming)
+            self._write(read_table(self.spark, incoming, "parquet", schema=flat.schema), name)
+        finally:
+            remove_own_folder(self.spark, incoming)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
         self._add_combinations(rows)
         for dimension, columns in DIMENSIONS.items():
             known = self.dimension(dimension)

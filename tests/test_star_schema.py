@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,16 @@ def test_raw_sessions_and_an_empty_load(spark, scratch, odd_dir):
     assert star.sessions().count() == 0
     star.load(validated, "all")
     _check(star, validated)
+
+
+def test_a_load_reads_its_sessions_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    sessions = spark.sparkContext.parallelize([_session("1", "B"), _session("2", "F"), _session("3", "F")]).map(counted)
+    StarSchema(spark, f"{scratch}/star").load(validate_sessions(spark.createDataFrame(sessions, RAW)), "one")
+    assert read.value == 3
+    assert sorted(os.listdir(f"{scratch}/star")) == ["dimensions", "facts"]
