@@ -14,9 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlake.sources.io import open_directories
+from sessionlake.sources.io import PARQUET_WRITE_OPTIONS, open_directories
 from sessionlake.sources.storage import Ledger
 
+#: Directories that a task keeps open while it puts copied rows in place; together they hold no more than the task reads.
+COPIED_DIRECTORIES = 64
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -53,12 +56,15 @@ class PartitionRewrite:
         return [row.partition for row in self.spark.read.schema("partition string").json(f"{self.path}/{name}/touched").collect()]
 
     def _copy(self, name: str, table: PartitionedTable, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Write down the partitions named in ``touched``, and all their rows as ``change`` leaves them."""
+        """Write down the partitions named in ``touched``, and all their rows as ``change`` leaves them.
+
+        Files of the table hold one directory each. A change that mixes their rows must bring those of a directory together
+        again, or it leaves many small files.
+        """
         touched.distinct().coalesce(1).write.mode("overwrite").json(f"{self.path}/{name}/touched")
         partitions = self.touched(name)  # one short text for each directory
         rows = self.spark.read.parquet(table.path).where(partition_text(table.partition_by).isin(partitions))
-        # Few large files for each directory, whatever order the change leaves the rows in.
-        change(rows).hint("rebalance", *table.partition_by).write.mode("overwrite").parquet(f"{self.path}/{name}/rest")
+        change(rows).write.options(**PARQUET_WRITE_OPTIONS).mode("overwrite").parquet(f"{self.path}/{name}/rest")
 
     def _replace(self, name: str, table: PartitionedTable) -> None:
         """Put the copied rows in place of the partitions that change."""
@@ -66,8 +72,9 @@ class PartitionRewrite:
         if not partitions:
             return
         rest = self.spark.read.parquet(f"{self.path}/{name}/rest")
-        with open_directories(self.spark):
-            rest.hint("rebalance", *table.partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        # The copy already holds the rows of a directory together, so they are not moved again.
+        with open_directories(self.spark, COPIED_DIRECTORIES):
+            rest.write.options(**PARQUET_WRITE_OPTIONS).mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy(*table.partition_by).parquet(table.path)
         # A partition of which nothing stays is not part of that write, so its files are replaced by an empty one.
         filled = {row.partition for row in rest.select(partition_text(table.partition_by).alias("partition")).distinct().collect()}

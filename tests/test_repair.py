@@ -75,6 +75,16 @@ def test_repaired_rows_return_to_silver_and_gold(spark, scratch):
     assert lake.files() == after
 
 
+def test_a_repair_leaves_rows_where_they_are_read(spark, scratch, monkeypatch):
+    lake = Lake(spark, f"{scratch}/lake")
+    hints, frame = [], type(spark.range(1))
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, *args: hints.append(args[0]) or hint(df, *args))
+    lake.repair()
+    lake.check()
+    assert "rebalance" not in hints  # no whole row is dealt out again
+
+
 @pytest.mark.parametrize("last_step", range(3))
 def test_a_stopped_repair_is_completed(spark, scratch, monkeypatch, last_step):
     lake = Lake(spark, f"{scratch}/lake")
