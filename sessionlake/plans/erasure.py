@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from sessionlake.plans.rewrites import PartitionedTable, PartitionRewrite, partition_text
 
+#: Requests of up to so many visitors are compared in each task's memory, about 100 bytes each, which leaves the rows in place.
+VISITORS_IN_MEMORY = 1_000_000
+
 
 def same_visitor(column: str = "fullVisitorId") -> Column:
     """A visitor id without the blanks around it; leading zeros count."""
@@ -49,6 +52,14 @@ class VisitorErasure(PartitionRewrite):
     def _copy_rest(self, name: str, table: PartitionedTable, requested: DataFrame) -> None:
         """Copy the rows that stay in partitions that hold a requested visitor."""
         asked = same_visitor() == F.col("visitor")
-        held = self.spark.read.parquet(table.path).join(requested, asked, "left_semi")
+        few = requested.count() <= VISITORS_IN_MEMORY
+        visitors = F.broadcast(requested) if few else requested
+        held = self.spark.read.parquet(table.path).join(visitors, asked, "left_semi")
         touched = held.select(partition_text(table.partition_by).alias("partition"))
-        self._copy(name, table, touched, lambda rows: rows.join(requested, asked, "left_anti"))
+
+        def rest(rows: DataFrame) -> DataFrame:
+            staying = rows.join(visitors, asked, "left_anti")
+            # The join with many visitors deals the rows out by visitor.
+            return staying if few else staying.hint("rebalance", *table.partition_by)
+
+        self._copy(name, table, touched, rest)

@@ -71,6 +71,18 @@ def test_every_zone_is_as_if_they_had_never_come(spark, scratch, without):
     assert lake.files() == after and lake.content() == without
 
 
+@pytest.mark.parametrize("in_memory", [0, 10])
+def test_only_long_lists_of_visitors_move_rows(spark, scratch, without, monkeypatch, in_memory):
+    monkeypatch.setattr("sessionlake.plans.erasure.VISITORS_IN_MEMORY", in_memory)
+    lake = Lake(spark, f"{scratch}/lake", ROWS)
+    hints, frame = [], type(spark.range(1))
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, *args: hints.append(args[0]) or hint(df, *args))
+    lake.erase(ASKED)
+    assert lake.content() == without
+    assert hints.count("rebalance") == (0 if in_memory else len(lake.tables))
+
+
 @pytest.mark.parametrize("last_step", range(6))
 def test_a_stopped_erasure_is_completed(spark, scratch, without, monkeypatch, last_step):
     lake = Lake(spark, f"{scratch}/lake", ROWS)
