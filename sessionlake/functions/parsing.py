@@ -109,7 +109,8 @@ def read_integer_text(text: Column | str, type_name: str = "long") -> Column:
     text = _as_column(text)
     whole = F.regexp_replace(text, _SIGN_AND_WHOLE, "$1$2")
     number = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
-    return F.when(text.rlike(_NUMBER_TEXT), number.try_cast(type_name))
+    # Most texts are whole numbers, which need no rewriting.
+    return F.when(text.rlike(_NUMBER_TEXT), F.coalesce(text.try_cast(type_name), number.try_cast(type_name)))
 
 
 def parse_visit_time(text: Column | str) -> Column:
