@@ -36,7 +36,7 @@ from sessionlake.functions.parsing import DEVICE_SCHEMA, TOTALS_SCHEMA
 from sessionlake.operators import marts
 from sessionlake.operators.partitioning import spread_rows
 from sessionlake.operators.sessions import require_session_columns, session_facts, validate_sessions
-from sessionlake.sources.io import audited, log_audit, read_table, write_table
+from sessionlake.sources.io import audited, log_audit, move_table, read_table, write_table
 from sessionlake.sources.storage import Ledger, remove_own_folder
 
 log = logging.getLogger("sessionlake.stages")
@@ -101,7 +101,7 @@ def bronze_stage(spark: SparkSession, landing_path: str, bronze_path: str) -> in
     incoming = f"{bronze_path.rstrip('/')}-incoming-{uuid.uuid4().hex}"
     try:
         write_table(raw, incoming, "parquet", "error")
-        write_table(read_table(spark, incoming, "parquet", schema=raw.schema), bronze_path, "parquet", "overwrite")
+        move_table(spark, incoming, bronze_path, raw.schema)
     finally:
         remove_own_folder(spark, incoming)
     return log_audit(f"raw sessions from {landing_path}", raw, observation)

@@ -118,6 +118,22 @@ def test_files_with_another_header_are_refused_and_bronze_stays(spark, scratch,
     assert sorted(os.listdir(scratch)) == ["bronze", "landing"]
 
 
+def test_bronze_writes_each_row_once_and_packed(spark, scratch, raw, monkeypatch):
+    landed = _land_csv(raw, f"{scratch}/landing")
+    rows = []
+
+    def counting(df, *args, **options):
+        rows.append(df.count())
+        write_table(df, *args, **options)
+
+    monkeypatch.setattr("sessionlake.plans.stages.write_table", counting)
+    for _ in range(2):
+        bronze_stage(spark, f"{scratch}/landing", f"{scratch}/bronze")
+        assert _multiset(spark.read.parquet(f"{scratch}/bronze")) == _multiset(landed)
+    assert sum(rows) == 2 * landed.count()
+    assert all(".zstd." in name for name in os.listdir(f"{scratch}/bronze") if name.endswith(".parquet"))
+
+
 def test_silver_refuses_inputs_without_text_session_columns(spark, scratch, small_dir):
     with pytest.raises(SessionSchemaError):
         silver_stage(spark, f"{small_dir}/sessions_export_v2.parquet", f"{scratch}/silver")
