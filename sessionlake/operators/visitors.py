@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlake.functions.measures import total_of
 from sessionlake.functions.parsing import parse_text_fields, read_integer_text, utc_date
 from sessionlake.operators.marts import clean_sessions
 
@@ -85,33 +84,33 @@ def attribute_purchases(validated: DataFrame, block_seconds: int = 3600) -> Data
     text. Crediting moves purchases between sources of a day, never between days.
 
     Visit ids are start times in seconds, so each visitor's sessions fall into blocks of ``block_seconds`` that keep
-    their order. The last source is looked up within a block first; only blocks, one row each, are compared across a
-    visitor's whole history.
+    their order. The last source is looked up within a block first. Only what a block bought by each source and its last
+    source are compared across a visitor's whole history. All of that comes from one pass over the sessions, so they are
+    parsed and moved once.
     """
     traffic = parse_text_fields("trafficSource", ("source", "medium"))
     sessions = clean_sessions(validated).select(
         "fullVisitorId", utc_date("visitStartTime_ts").alias("date"), read_integer_text("visitId").alias("number"), "visitId",
-        F.inline(F.array(F.struct(traffic.alias("traffic")))), "totals_parsed")
-    sessions = sessions.select("*", F.floor(F.col("number") / block_seconds).alias("block"),
-                               F.coalesce(F.col("traffic.source") == DIRECT, F.lit(True)).alias("direct"))
-    purchases = F.col("totals_parsed.transactions") > 0
-    indirect = F.when(~F.col("direct"), F.col("traffic"))
+        F.inline(F.array(F.struct(traffic.alias("traffic")))), "totals_parsed.transactions", "totals_parsed.transactionRevenue")
+    sessions = sessions.withColumn("block", F.floor(F.col("number") / block_seconds))
+    indirect = F.when(F.col("traffic.source") != DIRECT, F.col("traffic"))
+    is_purchase = F.coalesce(F.col("transactions") > 0, F.lit(False))
 
     keys = ["fullVisitorId", "date", "block"]
-    within = Window.partitionBy(*keys).orderBy("number", "visitId").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bought = sessions.withColumn("known", F.last(indirect, ignorenulls=True).over(within)).where(purchases)
-
-    blocks = sessions.where(~F.col("direct")).groupBy(*keys).agg(
-        F.max_by("traffic", F.struct("number", "visitId")).alias("last"))
-    # Each block with an indirect session, and each with a purchase that still looks for one.
-    seeking = bought.where("known is null").select(*keys).distinct()
-    history = Window.partitionBy("fullVisitorId").orderBy("date", "block", "asks")
-    earlier = blocks.select(*keys, "last", F.lit(1).alias("asks")) \
-        .unionByName(seeking.select(*keys, F.lit(None).cast(blocks.schema["last"].dataType).alias("last"), F.lit(0).alias("asks"))) \
-        .withColumn("earlier", F.last("last", ignorenulls=True).over(history)).where("asks = 0 and earlier is not null")
-
-    same = [bought[key].eqNullSafe(earlier[key]) for key in keys]
-    credited = bought.join(earlier.select(*keys, "earlier"), same, "left").select(
-        bought["date"], F.coalesce("known", "earlier", "traffic").alias("credit"), "totals_parsed")
+    block = Window.partitionBy(*keys).orderBy("number", "visitId")
+    known = F.last(indirect, ignorenulls=True).over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    looked_up = sessions.select("*", known.alias("known"), F.lead(F.lit(True), 1, False).over(block).alias("continues"))
+
+    # What each block bought by source, whether that still looks for an earlier source, and the source that the block ends with.
+    ends = ~F.col("continues") & F.col("known").isNotNull()
+    bought = looked_up.where(is_purchase | ends).groupBy(
+        *keys, F.col("known").isNull().alias("asks"), F.coalesce("known", "traffic").alias("credit")).agg(
+        F.bool_or(ends).alias("ends"), F.count_if(is_purchase).alias("purchases"),
+        *[F.sum(F.when(is_purchase, F.col(name))).alias(name) for name in ("transactions", "transactionRevenue")])
+    # Purchases that look for a source come before the one their own block ends with.
+    history = Window.partitionBy("fullVisitorId").orderBy("date", "block", F.desc("asks"))
+    earlier = F.last(F.when(F.col("ends"), F.col("credit")), ignorenulls=True).over(history)
+    credited = bought.withColumn("earlier", earlier).where("purchases > 0").withColumn(
+        "credit", F.when(F.col("asks"), F.coalesce("earlier", "credit")).otherwise(F.col("credit")))
     return credited.groupBy("date", F.col("credit.source").alias("source"), F.col("credit.medium").alias("medium")).agg(
-        F.count("*").alias("purchases"), total_of("transactions").alias("transactions"), total_of("transactionRevenue").alias("revenue"))
+        F.sum("purchases").alias("purchases"), F.sum("transactions").alias("transactions"), F.sum("transactionRevenue").alias("revenue"))

@@ -96,3 +96,9 @@ def test_no_task_holds_all_sessions_of_a_visitor(spark):
     plan = attribute_purchases(validated)._jdf.queryExecution().optimizedPlan().toString()
     per_visitor = [line for line in plan.splitlines() if "Window" in line and "[fullVisitorId#" in line and "], [date" in line]
     assert len(per_visitor) == 1 and "asks" in per_visitor[0]
+
+
+def test_sessions_are_read_and_parsed_once_to_credit_purchases(spark):
+    validated = validate_sessions(spark.createDataFrame([_session("visitor-a", 1, "1", "ads")], RAW))
+    plan = attribute_purchases(validated)._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1 and "Join" not in plan.toString()
