@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,5 +75,7 @@ def purchase_propensity(silver: DataFrame, horizon_days: int = 30, history_days:
     if not 0 < bought < n:
         return known.select("fullVisitorId", F.lit((bought + 0.5) / (n + 1)).alias("purchase_probability"), "bought")
     model = LogisticRegression(regParam=1e-4).fit(vector.transform(examples))
-    return model.transform(vector.transform(known)).select(
-        "fullVisitorId", vector_to_array("probability")[1].alias("purchase_probability"), "bought")
+    # The model holds its training summary and with that the session, which cannot be sent to tasks once it has observed a
+    # load. So the chance is worked out from the model's weights.
+    score = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return known.select("fullVisitorId", (1 / (1 + F.exp(-score))).alias("purchase_probability"), "bought")

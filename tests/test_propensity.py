@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlake.plans.propensity import purchase_propensity
+from sessionlake.sources.io import audited
 
 SCHEMA = ("fullVisitorId string, visitStartTime_ts timestamp, row_quality string, "
           "totals_parsed struct<pageviews:int, bounces:int, transactions:int>")
@@ -59,3 +60,11 @@ def test_nothing_to_learn_from(spark, silver):
     rows = purchase_propensity(quiet).collect()
     assert rows and all(0 <= row.purchase_probability <= 1 and row.bought is False for row in rows)
     assert purchase_propensity(spark.createDataFrame([("v", START, "CLEAN", (1, 0, 1))], SCHEMA)).count() == 0
+
+
+def test_a_session_that_has_audited_a_load_can_predict(silver):
+    counted, observation = audited(silver, "silver")
+    counted.write.format("noop").mode("overwrite").save()
+    assert observation.get["rows"] == silver.count()
+    chances = [row.purchase_probability for row in purchase_propensity(silver).collect()]
+    assert chances and all(0 < chance < 1 for chance in chances)
